@@ -1,0 +1,23 @@
+"""Size-checked broadcast of small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a dimension side may have to be broadcast explicitly.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``limit`` rows; counts at most limit + 1 rows."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``limit`` rows.
+
+    The count runs on the small side only. Above the limit the join is left to
+    the optimizer (sort-merge with adaptive skew handling).
+    """
+    return F.broadcast(df) if is_small(df, limit) else df
