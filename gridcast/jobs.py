@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from gridcast.config import WEATHER_COLUMNS, RunConfig
 from gridcast.functions import abs_error, pct_error, round3, ts_literal
 from gridcast.operators import clean, grid, routing
-from gridcast.plans import analytics, audit, features, forecast, history, weather
+from gridcast.plans import analytics, audit, experiments, features, forecast, history, landing, weather
 from gridcast.plans.demand import DemandPlan
-from gridcast.plans.run import ForecastPlan, rolling_backtest, run_forecast
+from gridcast.plans.run import ForecastPlan, run_forecast
+from gridcast.plans.run import rolling_backtest as rolling_backtest_plan
 from gridcast.sources.readers import load_inputs, load_stored_forecasts
 from gridcast.sources.sinks import new_job_dir
 
@@ -491,3 +492,79 @@ def demand_percentiles_approx(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_readings"), q.alias("q")
     ).select("state", "month", "n_readings", F.col("q")[0].alias("p50"),
              F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+# --- sinks and stored tables -----------------------------------------------------
+
+
+def forecast_sink(spark: SparkSession, base: str) -> DataFrame:
+    """The stored forecast table after its newest run is written again (twice)."""
+    return landing.rewrite_run(_stored(spark, base), new_job_dir(spark, "forecast_sink"))
+
+
+def accuracy_sink(spark: SparkSession, base: str) -> DataFrame:
+    """Daily backtest accuracy written twice to the accuracy table; reruns replace."""
+    return landing.write_accuracy(_stored(spark, base), new_job_dir(spark, "accuracy_sink"))
+
+
+def land_demand_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Both raw demand feeds landed into one table partitioned by day."""
+    i = load_inputs(spark, base)
+    return landing.land_demand(i.northern, i.western, new_job_dir(spark, "land_demand_readings"))
+
+
+def land_weather(spark: SparkSession, base: str) -> DataFrame:
+    """Observed and forecast weather landed with kind and instant, partitioned by day."""
+    i = load_inputs(spark, base)
+    return landing.land_weather(i.observed, i.forecast, new_job_dir(spark, "land_weather"))
+
+
+def incremental_clean_demand(spark: SparkSession, base: str) -> DataFrame:
+    """A stored clean series built as of the previous run day, then merged forward one day."""
+    prev = CFG.with_(as_of=dt.datetime(2024, 5, 29, 14, 7))
+    inputs = load_inputs(spark, base)
+    path = new_job_dir(spark, "incremental_clean_demand")
+    landing.merge_clean(spark, path, DemandPlan(inputs, prev).clean,
+                        landing.version_of(prev.as_of), first=True)
+    landing.merge_clean(spark, path, DemandPlan(inputs, CFG).clean, landing.version_of(CFG.as_of))
+    return landing.read_clean_table(spark, path)
+
+
+# --- model evaluation ------------------------------------------------------------
+
+
+def rolling_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Daily backtest accuracy for every anchor from 2024-05-01 to three days before as-of."""
+    return rolling_backtest_plan(load_inputs(spark, base), CFG)
+
+
+def model_vs_baseline(spark: SparkSession, base: str) -> DataFrame:
+    """Backtest MAE of the boosted model against the two baselines, per state."""
+    return experiments.model_vs_baseline(_plan(spark, base))
+
+
+def boosting_rounds_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """Backtest MAE per state for 1, 5, 10, 20, 50 and 100 boosting rounds."""
+    return experiments.rounds_sweep(_plan(spark, base))
+
+
+def temperature_scenario_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Live forecast with provider temperature forecasts raised by two degrees."""
+    return experiments.temperature_scenario(load_inputs(spark, base), CFG, 2.0)
+
+
+def many_models_at_scale(spark: SparkSession, base: str) -> DataFrame:
+    """Every per-state, per-slot model of both runs, with a status per model.
+
+    A model that fails reports its error in ``status`` and a NULL prediction;
+    the other models are unaffected.
+    """
+    p = _plan(spark, base)
+    return p.predictions(p.origins()).select(
+        "state", "type", "tb", "horizon", "n_train", "prediction", "status")
+
+
+def forecast_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """The daily job rerun as of each run day from 2024-05-16 to 2024-05-29."""
+    return experiments.backfill(load_inputs(spark, base), CFG, new_job_dir(spark, "forecast_backfill"),
+                                dt.date(2024, 5, 16), dt.date(2024, 5, 29))

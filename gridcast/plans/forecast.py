@@ -97,7 +97,7 @@ def expanding_split(origins: DataFrame, inputs: DataFrame) -> DataFrame:
 
 FIT_SCHEMA = (
     "state string, type string, anchor date, tb int, horizon int, n_train long, "
-    "rounds int, threshold double, base double, prediction double"
+    "rounds int, threshold double, base double, prediction double, status string"
 )
 
 
@@ -125,31 +125,34 @@ def _fit_groups(mode: str, params: BoostParams, rounds_list, features):
             if n_train == 0 and not test.any():
                 continue
             key = dict(state=o.state, type=o.type, anchor=o.anchor, tb=int(o.tb),
-                       horizon=int(o.horizon), n_train=n_train)
-            X, y = X_all[train], labels[train]
-            x_test = X_all[test][:1]
-            if mode == "stump":
-                ok = ~np.isnan(X[:, 0])
-                X, y = X[ok], y[ok]
-                if y.size == 0:
-                    out.append({**key, "rounds": 1, "threshold": None, "base": None, "prediction": None})
-                    continue
-                xt = x_test[0, 0] if x_test.shape[0] else None
-                thr, base, pred = boosting.stump_predict(X[:, 0], y, xt, params.learning_rate, params.reg_lambda)
-                out.append({**key, "rounds": 1, "threshold": thr, "base": base, "prediction": pred})
-                continue
-            if n_train == 0 or x_test.shape[0] == 0:
-                for r in rounds_list:
-                    out.append({**key, "rounds": r, "threshold": None, "base": None, "prediction": None})
-                continue
-            seed = boosting.group_seed(o.state, o.type, o.anchor, int(o.tb))
-            last, recorded = boosting.boost_predict(X, y, x_test, params, seed, set(rounds_list))
-            for r in rounds_list:
-                p = recorded.get(r, last)[0]
-                out.append({**key, "rounds": r, "threshold": None, "base": float(np.mean(y)),
-                            "prediction": float(p)})
+                       horizon=int(o.horizon), n_train=n_train, status="ok")
+            try:
+                out.extend(fit_one(key, X_all[train], labels[train], X_all[test][:1]))
+            except Exception as exc:  # one bad model must not stop the others
+                out.append({**key, "rounds": rounds_list[-1], "threshold": None, "base": None,
+                            "prediction": None, "status": f"failed: {type(exc).__name__}: {exc}"})
         return pd.DataFrame(out, columns=FIT_SCHEMA_COLS)
 
+    def fit_one(key, X, y, x_test):
+        """Rows of one model: its prediction(s), or NULL without training or scoring row."""
+        if mode == "stump":
+            ok = ~np.isnan(X[:, 0])
+            X, y = X[ok], y[ok]
+            if y.size == 0:
+                return [{**key, "rounds": 1, "threshold": None, "base": None, "prediction": None}]
+            xt = x_test[0, 0] if x_test.shape[0] else None
+            thr, base, pred = boosting.stump_predict(X[:, 0], y, xt, params.learning_rate,
+                                                     params.reg_lambda)
+            return [{**key, "rounds": 1, "threshold": thr, "base": base, "prediction": pred}]
+        if y.size == 0 or x_test.shape[0] == 0:
+            return [{**key, "rounds": r, "threshold": None, "base": None, "prediction": None}
+                    for r in rounds_list]
+        seed = boosting.group_seed(key["state"], key["type"], key["anchor"], key["tb"])
+        last, recorded = boosting.boost_predict(X, y, x_test, params, seed, set(rounds_list))
+        base = float(np.mean(y))
+        return [{**key, "rounds": r, "threshold": None, "base": base,
+                 "prediction": float(recorded.get(r, last)[0])} for r in rounds_list]
+
     return fit
 
 
