@@ -20,7 +20,7 @@ def shared_dir(spark: SparkSession) -> str:
     the deployment sets it, and nothing here falls back to a machine-local
     folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     return path
