@@ -480,8 +480,7 @@ def approx_series_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_quantile_trim(spark: SparkSession, base: str) -> DataFrame:
     """Bucket means trimmed with sketch-based quantiles."""
-    b = _demand(spark, base).buckets
-    return clean.quantile_trim(b, clean.approx_series_quantiles(b))
+    return clean.trim_to_quantiles(_demand(spark, base).buckets, accuracy=100_000)
 
 
 def demand_percentiles_approx(spark: SparkSession, base: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions import floor_to_slot, slot_of, ts_literal
@@ -91,6 +91,32 @@ def quantile_trim(
     )
 
 
+def trim_to_quantiles(
+    buckets: DataFrame, keys=("state",), lo: float = 0.0001, hi: float = 0.9999,
+    value: str = "demand", accuracy: int | None = None,
+) -> DataFrame:
+    """Keep bucket values strictly between their series' quantiles, in one pass.
+
+    Same rows as ``quantile_trim(buckets, series_quantiles(buckets))``, but the
+    quantiles are a window aggregate over each series' buckets: the buckets,
+    and the raw readings under them, are computed once instead of once for the
+    quantiles and again for the rows they trim. Each window partition holds
+    one series' bucket means (one row per slot), never its raw readings.
+    With ``accuracy`` set the quantiles come from the mergeable sketch of
+    ``approx_series_quantiles``.
+    """
+    if accuracy is None:
+        q = F.percentile(value, [lo, hi])
+    else:
+        q = F.percentile_approx(value, [lo, hi], accuracy)
+    v = F.col(value)
+    return (
+        buckets.withColumn("__q", q.over(Window.partitionBy(*keys)))
+        .filter((v > F.col("__q")[0]) & (v < F.col("__q")[1]))
+        .select(*buckets.columns)
+    )
+
+
 def series_bounds(trimmed: DataFrame, keys=("state",)) -> DataFrame:
     """First and last bucket and date, and bucket count, per series."""
     return trimmed.groupBy(*keys).agg(

@@ -51,7 +51,7 @@ class DemandPlan:
         folder once: the raw feeds are then read a single time, however many
         stages (first complete day, grids, actuals) use the buckets.
         """
-        t = clean.quantile_trim(self.buckets, self.quantiles)
+        t = clean.trim_to_quantiles(self.buckets, lo=self.cfg.q_lo, hi=self.cfg.q_hi)
         return cut_lineage(t) if self.materialize else t
 
     @cached_property

@@ -56,6 +56,20 @@ def test_constant_series_is_trimmed_away(spark):
     assert clean.quantile_trim(b, clean.series_quantiles(b)).count() == 0
 
 
+def test_one_pass_trim_matches_two_pass(spark):
+    a = _buckets(spark, [5, 1, 9, 9, 3, 7, 2, 8], "a")
+    b = _buckets(spark, [4, 4, 4], "b")
+    c = _buckets(spark, [1.5, 100.0, -2.0, 6.25, 6.25, 0.0], "c")
+    buckets = a.unionByName(b).unionByName(c)
+    for lo, hi in ((0.0001, 0.9999), (0.2, 0.8)):
+        two = clean.quantile_trim(buckets, clean.series_quantiles(buckets, lo=lo, hi=hi))
+        one = clean.trim_to_quantiles(buckets, lo=lo, hi=hi)
+        assert sorted(one.collect()) == sorted(two.collect())
+    two = clean.quantile_trim(buckets, clean.approx_series_quantiles(buckets))
+    one = clean.trim_to_quantiles(buckets, accuracy=100_000)
+    assert sorted(one.collect()) == sorted(two.collect())
+
+
 def _day_buckets(spark, days):
     rows = []
     for day, slots in days.items():
