@@ -30,21 +30,21 @@ def fill_linear(
     bwd = Window.partitionBy(*partition_by).orderBy(F.col(order_by).desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    known = {c: F.when(F.col(c).isNotNull(), F.col(pos)) for c in columns}
+    # The last known (position, value) of a column is one struct, so each
+    # column needs a single running aggregate per direction.
+    known = {c: F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("x"), F.col(c).alias("v")))
+             for c in columns}
     # All running windows of one direction sit in one select, so Spark plans a
     # single Window operator (and a single sort) per direction.
     df = df.select(
-        "*",
-        *[F.last(c, True).over(fwd).alias(f"__pv_{c}") for c in columns],
-        *[F.last(known[c], True).over(fwd).alias(f"__px_{c}") for c in columns],
+        "*", *[F.last(known[c], True).over(fwd).alias(f"__p_{c}") for c in columns],
     ).select(
-        "*",
-        *[F.last(c, True).over(bwd).alias(f"__nv_{c}") for c in columns],
-        *[F.last(known[c], True).over(bwd).alias(f"__nx_{c}") for c in columns],
+        "*", *[F.last(known[c], True).over(bwd).alias(f"__n_{c}") for c in columns],
     )
     filled = []
     for c in columns:
-        pv, px, nv, nx = (F.col(f"__{k}_{c}") for k in ("pv", "px", "nv", "nx"))
+        prev, nxt = F.col(f"__p_{c}"), F.col(f"__n_{c}")
+        pv, px, nv, nx = prev["v"], prev["x"], nxt["v"], nxt["x"]
         between = pv + (nv - pv) * (F.col(pos) - px) / (nx - px)
         filled.append(F.coalesce(F.col(c), F.when(nx.isNotNull(), between), pv).alias(c))
     others = [c for c in df.columns if c not in columns and not c.startswith("__")]

@@ -98,6 +98,48 @@ def test_linear_fill_along_time(spark):
     assert got == [None, 10.0, 20.0, 30.0, 40.0, 40.0]
 
 
+def _fill_by_scan(xs, vs):
+    """Linear fill of one column by scanning for the nearest known points."""
+    out = []
+    for i, v in enumerate(vs):
+        if v is not None:
+            out.append(v)
+            continue
+        before = [j for j in range(i) if vs[j] is not None]
+        after = [j for j in range(i + 1, len(vs)) if vs[j] is not None]
+        if before and after:
+            p, n = before[-1], after[0]
+            out.append(vs[p] + (vs[n] - vs[p]) * (xs[i] - xs[p]) / (xs[n] - xs[p]))
+        else:
+            out.append(vs[before[-1]] if before else None)
+    return out
+
+
+def test_linear_fill_matches_scan(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows, want = [], {}
+    for key in ("a", "b", "c", "d"):
+        n = rnd.randint(1, 30)
+        # Uneven steps; column y is empty in series "d", z has long runs of gaps.
+        steps = sorted(rnd.sample(range(0, 400), n))
+        ts = [D(2024, 3, 1) + dt.timedelta(minutes=15 * k) for k in steps]
+        x = [rnd.choice([None, round(rnd.uniform(-5, 50), 2)]) for _ in ts]
+        y = [None if key == "d" else rnd.choice([None, None, float(rnd.randint(0, 9))]) for _ in ts]
+        z = [rnd.choice([None] * 4 + [float(rnd.randint(0, 99))]) for _ in ts]
+        secs = [k * 900 for k in steps]
+        for c, vs in (("x", x), ("y", y), ("z", z)):
+            want[(key, c)] = _fill_by_scan(secs, vs)
+        rows += [(key, t, a, b_, c_) for t, a, b_, c_ in zip(ts, x, y, z)]
+    df = spark.createDataFrame(rows, "state string, datetime timestamp_ntz, x double, y double, z double")
+    got = fill.interpolate_time(df, ["x", "y", "z"]).orderBy("state", "datetime").collect()
+    for key in ("a", "b", "c", "d"):
+        mine = [r for r in got if r.state == key]
+        for c in ("x", "y", "z"):
+            assert [r[c] for r in mine] == pytest.approx(want[(key, c)], nan_ok=True)
+
+
 def test_slot_mean_fill(spark):
     vals = [None, 10.0, 20.0, 30.0, 40.0, 40.0]
     rows = [("a", D(2024, 1, 1 + i), dt.date(2024, 1, 1 + i), 1, v) for i, v in enumerate(vals)]
