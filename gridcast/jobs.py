@@ -27,7 +27,13 @@ CFG = RunConfig()
 
 
 def _demand(spark, base, cfg=CFG) -> DemandPlan:
-    return DemandPlan(load_inputs(spark, base), cfg)
+    """Demand stages with the trimmed buckets written once to the shared folder.
+
+    Several branches (first complete day, grid values, actuals) start from the
+    trimmed buckets; a written copy, one row per state and slot, keeps each
+    branch from reading the raw feeds again.
+    """
+    return DemandPlan(load_inputs(spark, base), cfg, materialize=True)
 
 
 def _plan(spark, base, cfg=CFG) -> ForecastPlan:

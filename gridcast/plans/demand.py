@@ -21,7 +21,8 @@ class DemandPlan:
 
     inputs: Inputs
     cfg: RunConfig
-    materialize: bool = False  # checkpoint the trimmed buckets for reuse
+    materialize: bool = False  # write the trimmed buckets once for reuse
+    materialize_clean: bool = False  # also write the clean series once
 
     @cached_property
     def series(self) -> DataFrame:
@@ -69,7 +70,7 @@ class DemandPlan:
     @cached_property
     def clean(self) -> DataFrame:
         c = clean_series(self.spine(0), self.trimmed)
-        return cut_lineage(c) if self.materialize else c
+        return cut_lineage(c) if self.materialize_clean else c
 
 
 def clean_series(spine: DataFrame, trimmed: DataFrame, keys=("state",)) -> DataFrame:

@@ -27,7 +27,7 @@ class ForecastPlan:
 
     @cached_property
     def demand(self) -> DemandPlan:
-        return DemandPlan(self.inputs, self.cfg, materialize=True)
+        return DemandPlan(self.inputs, self.cfg, materialize=True, materialize_clean=True)
 
     @cached_property
     def clean_demand(self) -> DataFrame:

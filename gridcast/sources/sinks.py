@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,13 +17,18 @@ RUN_FORMAT = "yyyyMMdd'T'HHmmss"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    the deployment sets it, and nothing here falls back to a machine-local
-    folder.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder),
+    which the deployment sets. Only a local-mode session, whose executors all
+    run in this process, gets a fresh folder of its own when none is set; on
+    a cluster a missing setting is an error, never a machine-local folder.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="gridcast-"))
+        path = sc.getCheckpointDir()
     return path
 
 
