@@ -42,8 +42,8 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndar
         found, at = arrays.window_prints(prints, size)[whole], rows[:len(whole)][whole]
         short = np.flatnonzero((counts > 0) & (counts < size))
         first = np.cumsum(counts) - counts
-        few = [arrays.mixed(np.atleast_1d(sum(
-            (prints[first[row] + k] * _U(2 * k + 3) for k in range(counts[row])), _U(counts[row])))) for row in short]
+        few = [arrays.mixed((prints[first[row]:first[row] + counts[row]] * (
+            2 * np.arange(counts[row], dtype=_U) + _U(3))).sum(keepdims=True) + _U(counts[row])) for row in short]
         found, at = np.concatenate([found, *few]), np.concatenate([at, short])
         order = np.lexsort((found, at))
         found, at = found[order], at[order]
@@ -176,14 +176,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     Null texts count as empty. A text without words is linked to nothing; one
     with fewer words than a shingle has its whole sequence as its only shingle.
-    Rows with the same id are one document (null: no document, a component of
-    its own). No rows give no rows. Other columns are ignored.
+    Rows with the same id are one document. A row without an id links nothing;
+    it gets the component of documents with its very shingles, or none. No rows give no rows. Other columns are ignored.
     """
     rows = id_and_text(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
     sketched = cut_lineage(rows.mapInArrow(
         _sketch_rows(shingle_words), "doc_id long, n_shingles long, print_a long, print_b long, sketch binary"))
     same = ["n_shingles", "print_a", "print_b"]
-    classes = cut_lineage(sketched.filter("n_shingles > 0").groupBy(*same).agg(
+    classes = cut_lineage(sketched.filter("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
         F.min("doc_id").alias("first"), F.min_by("sketch", "doc_id").alias("sketch")))
     firsts = classes.select(F.col("first").alias("doc_id"), "n_shingles", "sketch")
 
