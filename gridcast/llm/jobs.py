@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.common import read_table
 from gridcast.llm.exact_dedup import exact_duplicates
+from gridcast.llm.main_text import extract_main_text, fit_scores
 from gridcast.llm.mixing import mix_sources
 from gridcast.llm.near_dedup import near_duplicates
 from gridcast.llm.passage_dedup import remove_repeated_passages
+from gridcast.llm.quality import fit_neighbours, quality_score
 from gridcast.llm.substring_dedup import remove_repeated_strings
 from gridcast.llm.token_counts import count_tokens
 
@@ -48,3 +50,20 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 3-word shingles agree to 85 per cent."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, percent=85)
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a third of the labelled ids is held out to measure it."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    known = read_table(spark, folder, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    score = quality_score(docs, fit_neighbours(docs, known))
+    return docs.select("doc_id", held_out.alias("held_out"), score(F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, its blocks parted by empty lines."""
+    pages = read_table(spark, folder, "pages")
+    text = extract_main_text(fit_scores(pages))(F.col("html"))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
