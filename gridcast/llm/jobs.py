@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.common import read_table
+from gridcast.llm.decontamination import benchmark_hits
 from gridcast.llm.exact_dedup import exact_duplicates
+from gridcast.llm.line_dedup import remove_repeated_lines
 from gridcast.llm.main_text import extract_main_text, fit_scores
 from gridcast.llm.mixing import mix_sources
 from gridcast.llm.near_dedup import near_duplicates
@@ -67,3 +69,13 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     text = extract_main_text(fit_scores(pages))(F.col("html"))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without later copies of repeated runs of lines."""
+    return remove_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items they hold."""
+    return benchmark_hits(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -168,7 +168,9 @@ def fit_scores(pages: DataFrame, sample: int = 500) -> dict[str, float]:
     labelled page the assumed counts alone give the scores.
     """
     some = pages.select(F.col("html").cast("string")).filter(F.lower("html").rlike("<(article|main)[ >]"))
-    some = some.orderBy(F.xxhash64("html")).limit(sample)
+    # Only hashes are sorted; the limit matters where repeated pages share the last one.
+    last = some.select(F.xxhash64("html").alias("draw")).orderBy("draw").limit(sample).agg(F.max("draw")).first()[0]
+    some = some.filter(F.xxhash64("html") <= F.lit(last)).limit(sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter[tuple[str, bool]] = Counter()
