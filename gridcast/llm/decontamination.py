@@ -27,6 +27,8 @@ STEP = 32
 BLOCK = 1000
 #: Steps whose word vectors are held in memory at once.
 STEPS_AT_ONCE = 1024
+#: Steps at once that have a term, from which on a dense product is faster.
+OFTEN = 16
 #: Small letters, and spaces for ASCII punctuation.
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 32
@@ -51,19 +53,22 @@ def _lookup(words: np.ndarray, terms: np.ndarray) -> np.ndarray:
     return np.where(terms[at] == words, at, -1)
 
 
-def _step_sums(places: np.ndarray, first: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Sum of the vectors of each step's known words, for some steps at a time."""
-    ends = np.append(first[1:], len(places))
+def _step_sums(places: np.ndarray, first: np.ndarray,
+               vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For some steps at a time: the first one, the places of their words, and the sums of these words' vectors.
+
+    Places form a row of ``STEP`` words for each step. The last vector is zero;
+    it stands for unknown words and fills up a text's last step.
+    """
+    sizes = np.diff(first, append=len(places))
     for k in range(0, len(first), STEPS_AT_ONCE):
-        some = slice(k, min(k + STEPS_AT_ONCE, len(first)))
-        part = places[first[k]:ends[some.stop - 1]]
-        known = np.flatnonzero(part >= 0)
-        step = np.searchsorted(first[some] - first[k], known, "right") - 1
-        out = np.zeros((some.stop - k, vectors.shape[1]), np.float32)
-        if len(known):
-            begins = np.flatnonzero(np.append(True, step[1:] != step[:-1]))
-            out[step[begins]] = np.add.reduceat(vectors[part[known]], begins)
-        yield some, out
+        some = slice(k, k + STEPS_AT_ONCE)
+        slots = first[some, None] + np.arange(STEP)
+        words = np.where(np.arange(STEP) < sizes[some, None], places[np.minimum(slots, len(places) - 1)], -1)
+        sums = np.zeros((len(words), vectors.shape[1]), np.float32)
+        for column in words.T:
+            sums += vectors[column]
+        yield k, words, sums
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -76,25 +81,28 @@ def _random(terms: int, rank: int) -> np.ndarray:
 
 def _sketch(texts: Iterator[pa.Array], terms: np.ndarray, rank: int) -> np.ndarray:
     """Sums over all steps: counts' products with (counts x random matrix), squared counts, and steps with each term."""
-    random = _random(len(terms), rank)
+    random = np.pad(_random(len(terms), rank), ((0, 1), (0, 0)))
     out = np.zeros((len(terms), random.shape[1] + 2))
     for column in texts:
         for _, words, first, _ in word_steps(column):
-            places = _lookup(words, terms)
-            for some, sums in _step_sums(places, first, random):
-                end = first[some.stop] if some.stop < len(first) else len(places)
-                part = places[first[some.start]:end]
-                known = np.flatnonzero(part >= 0)
-                if not len(known):
-                    continue
-                step = np.searchsorted(first[some] - first[some.start], known, "right") - 1
+            for _, places, sums in _step_sums(_lookup(words, terms), first, random):
+                step, slot = np.nonzero(places >= 0)
                 # One entry for each term of a step, in order of the terms.
-                pairs, n = np.unique(part[known] * STEPS_AT_ONCE + step, return_counts=True)
+                pairs, n = np.unique(places[step, slot] * STEPS_AT_ONCE + step, return_counts=True)
                 term, step = np.divmod(pairs, STEPS_AT_ONCE)
-                begins = np.flatnonzero(np.append(True, term[1:] != term[:-1]))
-                out[term[begins], :-2] += np.add.reduceat(sums[step] * n[:, None].astype(np.float32), begins)
-                out[term[begins], -2] += np.add.reduceat(n * n, begins)
-                out[term[begins], -1] += np.diff(begins, append=len(term))
+                begins = np.flatnonzero(np.diff(term, prepend=-1))
+                sizes = np.diff(begins, append=len(term))
+                out[term[begins], -2] += np.add.reduceat(n * n, begins) if len(term) else 0
+                out[term[begins], -1] += sizes
+                # Terms of many steps go through one dense product, the others are added up.
+                often = sizes >= OFTEN
+                dense = np.zeros((often.sum(), len(sums)), np.float32)
+                many = np.repeat(often, sizes)
+                dense[np.repeat(np.arange(len(dense)), sizes[often]), step[many]] = n[many]
+                out[term[begins[often]], :-2] += dense @ sums
+                for k in range(min(OFTEN - 1, sizes.max(initial=0))):
+                    at = begins[~often & (sizes > k)] + k
+                    out[term[at], :-2] += sums[step[at]] * n[at, None].astype(np.float32)
     return out
 
 
@@ -141,7 +149,7 @@ def latent_axes(sketch: np.ndarray, items: np.ndarray, idf: np.ndarray, rank: in
 @dataclass(frozen=True)
 class Benchmark:
     terms: np.ndarray  # sorted fingerprints of the benchmark's words
-    vectors: np.ndarray  # latent vector of each term
+    vectors: np.ndarray  # latent vector of each term, and a zero for other words
     passages: np.ndarray  # latent vectors of length 1
     words: list[list[int]]
     items: pa.Array
@@ -150,8 +158,8 @@ class Benchmark:
         """Text, passage, cosine and share of the passage's words, for what passes both checks."""
         for base, words, first, of in word_steps(texts):
             sums = np.zeros((len(first) + 1, self.vectors.shape[1]), np.float32)
-            for some, part in _step_sums(_lookup(words, self.terms), first, self.vectors):
-                sums[some] = part
+            for k, _, part in _step_sums(_lookup(words, self.terms), first, self.vectors):
+                sums[k:k + len(part)] = part
             sums[:-1][np.append(of[1:] == of[:-1], False)] += sums[1:][np.append(of[1:] == of[:-1], False)]
             ends = np.searchsorted(of, of, "right")
             begins = np.searchsorted(of, of)
@@ -216,7 +224,8 @@ def fit_benchmark(docs: DataFrame, items: pa.Array, words: list[np.ndarray], ran
         np.add.at(row, np.searchsorted(terms, own), 1)
     rows = _unit(rows * idf)
     axes = latent_axes(sketch, rows, idf, rank)
-    return Benchmark(terms, (axes * idf[:, None]).astype(np.float32), _unit(rows @ axes).astype(np.float32),
+    vectors = np.vstack([axes * idf[:, None], np.zeros((1, axes.shape[1]))]).astype(np.float32)
+    return Benchmark(terms, vectors, _unit(rows @ axes).astype(np.float32),
                      [w.tolist() for w in words], items)
 
 
