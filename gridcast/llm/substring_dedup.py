@@ -25,6 +25,8 @@ CONTEXTS = "bucket long, gram long, starts binary, context binary"
 MARKS = "slice long, starts binary, windows binary"
 #: Low bits of a sort key that hold a place; the rest is the gram's hash.
 PLACE_BITS = 24
+#: Bytes of contexts that share a suffix array.
+LOT_BYTES = 1 << 20
 
 
 def _ordered(table: pa.Table) -> pa.Table:
@@ -33,8 +35,10 @@ def _ordered(table: pa.Table) -> pa.Table:
 
 
 def contexts(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of neighbouring strings that have the same gram: first string, number of strings, gram.
+    """Runs of neighbouring strings that have the same gram.
 
+    Gives the first string, the number of strings, the gram, and whether it
+    stands at several places, as in a text that repeats a few bytes many times.
     Strings have ``length`` bytes and stay in one text. Of equal hashes in a
     string the first one represents it.
     """
@@ -54,14 +58,17 @@ def contexts(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tup
         np.add.at(bad, np.clip(last - base, 0, len(least)), -1)
         valid = np.cumsum(bad[:-1]) <= 0
         least, at = least[valid], at[valid]
-        first = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (np.diff(at) > 1))) if len(at) else at
-        places = (least[first] & _U((1 << PLACE_BITS) - 1)).astype(np.int64)
-        yield at[first], np.diff(first, append=len(at)), prints[places]
+        if len(at):
+            own = prints[(least & _U((1 << PLACE_BITS) - 1)).astype(np.int64)]
+            gap = np.diff(at) > 1
+            first = np.flatnonzero(np.append(True, gap | (own[1:] != own[:-1])))
+            places = np.add.reduceat(np.append(True, gap | (least[1:] != least[:-1])).astype(np.int64), first)
+            yield at[first], np.diff(first, append=len(at)), own[first], places > 1
 
 
 def _send_grams(table: pa.Table, length: int, count: int) -> pa.Table:
     data, offsets = arrays.text_bytes(table.column("text"))
-    found = [g for _, _, g in contexts(data, offsets, length)]
+    found = [part for _, _, grams, again in contexts(data, offsets, length) for part in (grams, grams[again])]
     prints = np.sort(np.concatenate([np.zeros(0, _U), *found]) | _U(1))
     first = exchange.runs(prints)
     once = np.diff(first, append=len(prints)) == 1
@@ -75,7 +82,7 @@ def _send_contexts(table: pa.Table, replies: pa.Table, length: int, count: int)
     if table.num_rows and replies.num_rows:
         shared = np.sort(exchange.unpack(replies, "u8")[1][0])
         data, offsets = arrays.text_bytes(_ordered(table).column("text"))
-        for starts, sizes, prints in contexts(data, offsets, length):
+        for starts, sizes, prints, _ in contexts(data, offsets, length):
             hit = exchange.is_in(prints | _U(1), shared)
             for start, size, gram in zip(starts[hit].tolist(), sizes[hit].tolist(), prints[hit].tolist(), strict=True):
                 places = rows.setdefault(data[start:start + size + length - 1].tobytes(), [])
@@ -127,6 +134,19 @@ def repeated_strings(texts: list[bytes], length: int) -> list[np.ndarray]:
     return np.split(found, np.cumsum(counts)[:-1])
 
 
+def _lots(groups: Iterator[dict[bytes, list[int]]]) -> Iterator[list[bytes]]:
+    """Contexts in lots of about ``LOT_BYTES``; those of one gram stay together, as only they can match."""
+    lot, size = [], 0
+    for same in groups:
+        lot += same
+        size += sum(map(len, same))
+        if size >= LOT_BYTES:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot
+
+
 def _match(table: pa.Table, length: int) -> pa.Table:
     """Mark the repeated strings of all contexts in a bucket and tell the slices that hold them."""
     grams = table.column("gram").to_numpy()
@@ -134,15 +154,14 @@ def _match(table: pa.Table, length: int) -> pa.Table:
     by_gram: dict[int, dict[bytes, list[int]]] = {}
     for row, (gram, text) in enumerate(zip(grams.tolist(), texts, strict=True)):
         by_gram.setdefault(gram, {}).setdefault(text, []).append(row)
+    copied = lambda rows: len(rows) > 1 or len(starts[rows[0]]) > 16
     marks: dict[bytes, np.ndarray] = {}
-    several = [text for same in by_gram.values() if len(same) > 1 for text in same]
-    if several:
-        marks.update(zip(several, repeated_strings(several, length), strict=True))
+    for lot in _lots(same for same in by_gram.values() if len(same) > 1 or not any(map(copied, same.values()))):
+        marks.update(zip(lot, repeated_strings(lot, length), strict=True))
     out: list[tuple[int, bytes, bytes]] = []
     for same in by_gram.values():
         for text, rows in same.items():
-            copies = len(rows) > 1 or len(starts[rows[0]]) > 16
-            found = np.ones(len(text) - length + 1, bool) if copies else marks.get(text, np.zeros(1, bool))
+            found = np.ones(len(text) - length + 1, bool) if copied(rows) else marks.get(text, np.zeros(1, bool))
             if found.any():
                 bits = np.flatnonzero(found).astype(np.int32).tobytes()
                 out += ((int(np.frombuffer(starts[row], np.int64, 1)[0]), starts[row][8:], bits) for row in rows)

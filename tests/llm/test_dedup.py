@@ -123,7 +123,7 @@ def test_repeated_passages_match_brute_force(spark, window):
 
 @pytest.mark.parametrize(("length", "seed"), [(20, 5), (31, 6)])
 def test_repeated_strings_match_brute_force(spark, length, seed):
-    texts = [t and t[:300] for t in invented_texts(seed)]
+    texts = [t and t[:300] for t in invented_texts(seed)] + ["qrs " * 40, "uv" * 11 + "w", "the " * 30 + "x " * 30, "z the " + "the " * 20 + "end"]
     data = [(t or "").encode() for t in texts]
     count = Counter(d[k:k + length] for d in data for k in range(len(d) - length + 1))
     want = {}
