@@ -134,10 +134,10 @@ def within(counts: np.ndarray, size: int) -> np.ndarray:
 
 def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     """Which of ``n`` places lie in a window of ``size`` places that begins at ``starts``."""
-    change = np.zeros(n + 1, np.int64)
+    change = np.zeros(n + 1, np.int32)
     np.add.at(change, starts, 1)
     np.add.at(change, np.minimum(starts + size, n), -1)
-    return np.cumsum(change[:n]) > 0
+    return np.cumsum(change[:n], dtype=np.int32) > 0
 
 
 def word_counts(texts: pa.Array) -> np.ndarray:

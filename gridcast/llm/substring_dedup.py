@@ -25,6 +25,8 @@ CONTEXTS = "bucket long, gram long, starts binary, context binary"
 MARKS = "slice long, starts binary, windows binary"
 #: Low bits of a sort key that hold a place; the rest is the gram's hash.
 PLACE_BITS = 24
+#: Strings whose hashes are held in memory at once.
+AT_ONCE = 1 << 18
 #: Bytes of contexts that share a suffix array.
 LOT_BYTES = 1 << 20
 
@@ -43,7 +45,7 @@ def contexts(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tup
     string the first one represents it.
     """
     gram = max(1, length // 3)
-    step = arrays.BLOCK_BYTES - length
+    step = max(AT_ONCE, 2 * length)
     ends = offsets[1:]
     for base in range(0, max(len(data) - length + 1, 0), step):
         part = data[base:base + step + length - 1]
@@ -63,7 +65,8 @@ def contexts(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tup
             gap = np.diff(at) > 1
             first = np.flatnonzero(np.append(True, gap | (own[1:] != own[:-1])))
             places = np.add.reduceat(np.append(True, gap | (least[1:] != least[:-1])).astype(np.int64), first)
-            yield at[first], np.diff(first, append=len(at)), own[first], places > 1
+            # The smallest hashes are mixed anew, or they would all fall into the first bucket.
+            yield at[first], np.diff(first, append=len(at)), arrays.mixed(own[first]), places > 1
 
 
 def _send_grams(table: pa.Table, length: int, count: int) -> pa.Table:
@@ -178,12 +181,13 @@ def _cut(table: pa.Table, marks: pa.Table, length: int) -> pa.Table:
         places = np.frombuffer(starts.as_buffer(), np.int64)
         found.append((places[:, None] + np.frombuffer(windows.as_buffer(), np.int32)).ravel())
     gone = arrays.covered(np.concatenate(found), length, len(data))
-    removed = np.append(0, np.cumsum(gone))[offsets]
+    before = lambda marks: np.append(np.int32(0), np.cumsum(marks, dtype=np.int32))[offsets].astype(np.int64)
+    removed = before(gone)
     begins = gone.copy()
     begins[1:] &= ~gone[:-1]
     filled = offsets[:-1][np.diff(offsets) > 0]
     begins[filled] = gone[filled]
-    spans = np.append(0, np.cumsum(begins))[offsets]
+    spans = before(begins)
     kept = data[~gone].tobytes()
     edges = (offsets - removed).tolist()
     return pa.table({
@@ -210,7 +214,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, slices: Slices |
     count = parts.count
     shared = parts.ask(lambda t: _send_grams(t, length, count)).groupBy("bucket").applyInArrow(
         exchange.shared_prints, exchange.MESSAGE)
-    marks = parts.ask_again(shared, lambda t, r: _send_contexts(t, r, length, count), CONTEXTS).groupBy(
-        "bucket").applyInArrow(lambda t: _match(t, length), MARKS)
+    # Contexts compress well, so their size would lead Spark to put many buckets into one task.
+    marks = parts.ask_again(shared, lambda t, r: _send_contexts(t, r, length, count), CONTEXTS).repartition(
+        count, "bucket").groupBy("bucket").applyInArrow(lambda t: _match(t, length), MARKS)
     return parts.ask_again(marks, lambda t, m: _cut(t, m, length),
                            "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
