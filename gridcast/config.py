@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field, replace
+from zoneinfo import ZoneInfo
 
 # Grid regions whose states are forecast: the three northern and three western
 # regions. Northern states read the northern feed, western states the western one.
@@ -80,5 +81,13 @@ class RunConfig:
         start = (self.as_of_slot - 1) * self.slot_minutes
         return dt.datetime.combine(self.today, dt.time(start // 60, start % 60))
 
+    @classmethod
+    def at(cls, instant: dt.datetime, zone: str = "Asia/Kolkata", **settings) -> "RunConfig":
+        """A run at an instant with a time zone, read as local wall-clock time like the tables' times."""
+        if instant.tzinfo is None:
+            raise ValueError("the instant needs a time zone")
+        local = instant.astimezone(ZoneInfo(zone)).replace(tzinfo=None, microsecond=0)
+        return cls(as_of=local, **settings)
+
     def with_(self, **kw) -> "RunConfig":
         return replace(self, **kw)

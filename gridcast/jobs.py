@@ -302,9 +302,12 @@ def grouped_forecast(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def forecast_run(spark: SparkSession, base: str) -> DataFrame:
-    """The daily job: backtest and live forecasts written with their accuracy."""
-    return run_forecast(load_inputs(spark, base), CFG, new_job_dir(spark, "forecast_run"))
+def forecast_run(spark: SparkSession, base: str, tables: str | None = None) -> DataFrame:
+    """The daily job: backtest and live forecasts written with their accuracy.
+
+    ``tables`` is the folder of the tables that grow from run to run; without it they go into a new one.
+    """
+    return run_forecast(load_inputs(spark, base), CFG, tables or new_job_dir(spark, "forecast_run"))
 
 
 def backtest_forecast(spark: SparkSession, base: str) -> DataFrame:
@@ -356,7 +359,7 @@ def forecast_history_dedup(spark: SparkSession, base: str) -> DataFrame:
     rows = history.dedup_runs(_stored(spark, base)).withColumn("run_date", F.to_date("createTS"))
     write_partitioned(rows, out, ["run_date"])
     write_partitioned(rows, out, ["run_date"])
-    return spark.read.parquet(out).drop("run_date")
+    return spark.read.schema(rows.schema).parquet(out).drop("run_date")
 
 
 def region_forecast_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -395,7 +398,7 @@ def feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
     rows = audit.feed_quarantine(_classified(spark, base))
     out = new_job_dir(spark, "feed_quarantine")
     write_partitioned(rows, out, ["feed", "reason"])
-    return spark.read.parquet(out).select("feed", "state", "site_time", "value", "reason")
+    return spark.read.schema(rows.schema).parquet(out).select("feed", "state", "site_time", "value", "reason")
 
 
 def feed_routing_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -569,7 +572,10 @@ def many_models_at_scale(spark: SparkSession, base: str) -> DataFrame:
         "state", "type", "tb", "horizon", "n_train", "prediction", "status")
 
 
-def forecast_backfill(spark: SparkSession, base: str) -> DataFrame:
-    """The daily job rerun as of each run day from 2024-05-16 to 2024-05-29."""
-    return experiments.backfill(load_inputs(spark, base), CFG, new_job_dir(spark, "forecast_backfill"),
+def forecast_backfill(spark: SparkSession, base: str, tables: str | None = None) -> DataFrame:
+    """The daily job rerun as of each run day from 2024-05-16 to 2024-05-29.
+
+    With the same folder ``tables`` as a run that was stopped, it goes on at the first unfinished day.
+    """
+    return experiments.backfill(load_inputs(spark, base), CFG, tables or new_job_dir(spark, "forecast_backfill"),
                                 dt.date(2024, 5, 16), dt.date(2024, 5, 29))

@@ -176,13 +176,3 @@ def weather_forecast_skill(observed: DataFrame, forecast: DataFrame) -> DataFram
         F.avg(err).alias("bias"),
         F.max(F.abs(err)).alias("max_abs_error"),
     )
-
-
-def weather_upsert_rows(observed: DataFrame) -> DataFrame:
-    """One record per provider, city and instant: means of non-NULL reports."""
-    return observed.groupBy("source", "city", "date", "time").agg(
-        *[F.avg(c).alias(c) for c in WEATHER_COLUMNS], F.count(F.lit(1)).alias("n_reports")
-    ).select(
-        "source", "city", "date", "time", combine_date_seconds("date", "time").alias("instant"),
-        *WEATHER_COLUMNS, "n_reports",
-    )

@@ -114,7 +114,7 @@ def forecast_table_audit(stored: DataFrame) -> DataFrame:
     ae = round3(F.abs(F.col("demand") - F.col("demand_A")))
     ape = round3(F.col("AE") / F.col("demand_A") * 100)
     def far(a, b):
-        return ~F.coalesce(F.abs(a - b) <= 0.0005, F.lit(False))
+        return ~F.coalesce(F.abs(a - b) <= 0.0005, a.isNull() & b.isNull())
 
     ape_bad = F.when(F.col("demand_A") == 0, F.col("APE").isNotNull()).otherwise(far(F.col("APE"), ape))
     bad = F.col("demand_A").isNotNull() & (far(F.col("AE"), ae) | ape_bad)
@@ -139,12 +139,3 @@ def score_live(stored: DataFrame, clean: DataFrame) -> DataFrame:
         "state", "createTS", "datetime", "time_block", "demand", "demand_A",
         ae.alias("AE"), pct_error(ae, F.col("demand_A")).alias("APE"), "actual_imputed",
     )
-
-
-def running_accuracy(stored: DataFrame) -> DataFrame:
-    """Backtest accuracy per state over all rows so far."""
-    return tested(stored).groupBy("state").agg(
-        F.avg("AE").alias("MAE"), F.avg("APE").alias("MAPE"),
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("createTS").alias("n_runs"),
-        F.max("createTS").alias("last_run"),
-    )

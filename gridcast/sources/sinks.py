@@ -7,6 +7,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,16 +56,34 @@ def run_id(create_ts) -> F.Column:
     return F.date_format(create_ts, RUN_FORMAT)
 
 
-def write_run_partitions(df: DataFrame, path: str, run_col: str = "createTS") -> None:
-    """Write rows into ``path`` partitioned by run stamp, replacing the runs written.
+def _written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table stored at ``path``, or None before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
-    Dynamic partition overwrite touches only the partitions present in ``df``:
-    other runs stay, and writing the same run again (a rerun or a restart
-    after a stop) replaces it instead of duplicating it.
+
+def write_run_partitions(df: DataFrame, path: str, run_col: str = "createTS", key: str = "state") -> None:
+    """Write rows into ``path`` partitioned by run stamp, replacing these states of these runs.
+
+    Dynamic partition overwrite touches only the runs present in ``df``. Other
+    states of such a run are carried over, so a rerun for some states keeps the
+    rest, and writing the same rows again never duplicates them.
     """
+    rows = df.withColumn("run", run_id(F.col(run_col)))
+    stored = _written(df.sparkSession, path, rows.schema)
+    if stored is not None:
+        new = rows.select(F.col("run").alias("new_run"), F.col(key).alias("new_key")).distinct()
+        same_run = F.col("run").eqNullSafe(F.col("new_run"))
+        others = stored.join(new.select("new_run").distinct(), same_run, "left_semi").join(
+            new, same_run & F.col(key).eqNullSafe(F.col("new_key")), "left_anti")
+        # A table can't be read while it is overwritten.
+        rows = cut_lineage(rows.unionByName(others))
     (
-        df.withColumn("run", run_id(F.col(run_col)))
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run")
         .parquet(path)
@@ -99,19 +118,17 @@ def write_partitioned(df: DataFrame, path: str, partition_cols) -> None:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    # The batch's own folder is replaced even if the batch has no rows this time.
+    df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
-def read_upsert_log(spark: SparkSession, path: str, schema: T.StructType, keys) -> DataFrame:
-    """Latest version of every key in an upsert log; rows marked deleted drop out."""
+def read_upsert_log(spark: SparkSession, path: str, schema: T.StructType, keys,
+                    before: int | None = None) -> DataFrame:
+    """Latest version of every key in an upsert log, or the latest one before batch ``before``."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     log = spark.read.schema(full).parquet(path)
+    if before is not None:
+        log = log.filter(F.col("batch_id") < before)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return (
         log.withColumn("__rn", F.row_number().over(w))

@@ -91,7 +91,7 @@ def land_feeds_stream(spark: SparkSession, northern_path: str, western_path: str
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(table).select("feed", "state", "site_time", "demand", "date")
+    return spark.read.schema(rows.schema).parquet(table).select("feed", "state", "site_time", "demand", "date")
 
 
 BUCKETS = T.StructType([
