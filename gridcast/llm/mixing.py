@@ -51,14 +51,14 @@ def _copies(position: Column, rate: Column, offset: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeat: float = 3,
-                offsets: int = 64) -> DataFrame:
+                offsets: int = 64, draw: str = "doc_id") -> DataFrame:
     """How often each document goes into a mix whose sources meet target sizes.
 
     A document's size is its number of words. Within a source every document
     expects target / source size copies. Documents stand in a random but fixed
     order, expected copies are summed along it, one offset between 0 and 1 is
     added, and a document is emitted once for each integer that the sum crosses
-    with it. Each source uses that one of ``offsets`` evenly spaced offsets
+    with it. The order follows a hash of the column ``draw``. Each source uses that one of ``offsets`` evenly spaced offsets
     whose words come nearest to its target. The same input gives the same mix.
 
     Returns ``doc_id, source, size, source_size, target, copies, taken`` for
@@ -72,7 +72,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
     """
     # Written first, as sampling the splitters would count all words once more.
     sized = cut_lineage(docs.select(
-        "doc_id", "source", F.xxhash64("doc_id").alias("draw"),
+        "doc_id", "source", F.xxhash64(draw).alias("draw"),
         word_count(whole_text()).alias("size")))
     placed = cut_lineage(
         sized.repartitionByRange("source", "draw", "doc_id")
