@@ -25,8 +25,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a ``row`` of their own, since ids may repeat or be missing; written, so that it stays."""
-    return cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()))
+    """Documents with a ``row`` of their own, since ids may repeat or be missing.
+
+    It comes from a row's file and its place there, so every read of the table
+    gives the same numbers and no numbered copy has to be stored.
+    """
+    return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row"))
 
 
 def _kept(rows: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -56,7 +60,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of the training mix, once for each time they are taken, with their source's sizes."""
     rows = _numbered(docs)
-    taken = mix_sources(rows.select(F.col("row").alias("doc_id"), "text", "source")).filter("copies > 0")
+    named = rows.select(F.col("row").alias("doc_id"), "text", "source", F.col("doc_id").alias("own_id"))
+    taken = mix_sources(named, draw="own_id").filter("copies > 0")
     return (
         rows.join(taken.select(F.col("doc_id").alias("row"), "copies", "size", "source_size", "target"), "row")
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("row", "copies")
