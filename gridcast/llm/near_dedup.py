@@ -142,12 +142,13 @@ def _likely(pairs: DataFrame, sketched: DataFrame, threshold: float) -> DataFram
             .filter(near("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    side = lambda k: sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"set_{k}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose whole sets meet the threshold."""
-    pairs = cut_lineage(pairs)
-    named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = cut_lineage(docs.join(named, "doc_id", "left_semi").mapInArrow(
-        _set_rows(size), "doc_id long, shingles binary"))
 
     @F.arrow_udf("boolean")
     def linked(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -158,8 +159,75 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
             out.append(100 * common >= percent * (len(x) + len(y) - common))
         return pa.array(out, pa.bool_())
 
-    side = lambda k: sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"set_{k}"))
-    return cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b").filter(linked("set_a", "set_b")).select("a", "b"))
+    return cut_lineage(_with_sets(pairs, sets).filter(linked("set_a", "set_b")).select("a", "b"))
+
+
+def least_shared(different: int, size: int, head_size: int, percent: int) -> int:
+    """Differences from a common head that a set must share with a set to which it may be newly linked.
+
+    Sets x and y are linked if they differ in at most ``c (|x| + |y|)``
+    shingles, so they share at least ``(dx + dy - c (|x| + |y|)) / 2`` of their
+    differences from the head. One of them isn't linked to the head, or both
+    would be in its component; that bounds the number from what one set knows.
+    """
+    c = (100 - percent) / (100 + percent)
+    beyond = different - c * (size + head_size)
+    if beyond > 1e-9:  # not linked to the head itself
+        return max(int(np.ceil(beyond / (1 + c) - 1e-9)), 1)
+    return max(int(np.floor((different + c * (head_size - size)) / 2 - 1e-9)) + 1, 1)
+
+
+def _differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """In which shingles the members of undecided groups differ from their head."""
+
+    @F.arrow_udf("struct<size: long, least: long, shingles: array<long>>")
+    def compared(a: pa.Array, b: pa.Array) -> pa.Array:
+        sizes, least, found = [], [], []
+        for x, y in zip(a, b, strict=True):
+            x, y = np.frombuffer(x.as_buffer(), _U), np.frombuffer(y.as_buffer(), _U)
+            found.append(np.setxor1d(x, y, assume_unique=True).view(np.int64))
+            sizes.append(len(y))
+            least.append(least_shared(len(found[-1]), len(y), len(x), percent))
+        return pa.StructArray.from_arrays(
+            [pa.array(sizes, pa.int64()), pa.array(least, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
+            ["size", "least", "shingles"])
+
+    pairs = members.filter("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"), "component")
+    return cut_lineage(_with_sets(pairs.distinct(), sets).select(
+        "a", "b", "component", compared("set_a", "set_b").alias("d")).select("a", "b", "component", "d.*"))
+
+
+def _links_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components that share a group.
+
+    Members meet where they share one of their rarest differences from the
+    group's head, as many as a link can't do without. The differences that both
+    have then give the exact similarity, so only links leave the join.
+    """
+    differences = _differences(members, sets, percent)
+    single = differences.select("a", "b", F.explode("shingles").alias("shingle"))
+    common = single.groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = single.join(common, ["a", "shingle"]).groupBy("a", "b").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).getField("shingle").alias("shared"))
+    able = cut_lineage(
+        differences.withColumn("different", F.size("shingles")).drop("shingles").join(shared, ["a", "b"])
+        .filter(F.size("shared") >= F.col("least")))
+    placed = able.withColumn("shingle", F.explode(F.expr("slice(shared, 1, int(size(shared) - least + 1))")))
+    mixed = placed.groupBy("a", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = cut_lineage(placed.join(mixed.filter("low <> high").select("a", "shingle"), ["a", "shingle"]))
+    both = F.col("x.size") + F.col("y.size")
+    apart = F.col("x.different") + F.col("y.different") - 2 * F.size(F.array_intersect("x.shared", "y.shared"))
+    return cut_lineage(placed.alias("x").join(placed.alias("y"), (
+        F.col("x.a") == F.col("y.a")) & (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.component") < F.col("y.component")) & (100 * (both - apart) >= percent * (both + apart))
+    ).select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct())
+
+
+def _undecided(members: DataFrame) -> DataFrame:
+    """Groups that hold several components, with the smallest id of each group as its head."""
+    groups = members.groupBy("key").agg(
+        F.min("doc_id").alias("head"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return cut_lineage(members.join(groups.filter("low <> high").select("key", "head"), "key"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -171,8 +239,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     document that links lead to, and that document is kept.
 
     Documents with equal sets are one class, so copies of a text cost no pairs.
-    Classes that share a band are linked to its smallest id first. Only where
-    that leaves several components in a band are their members compared.
+    Classes that share a band are compared with its smallest id first. Where that
+    leaves several components, only members that share rare differences from
+    this id are compared, since no others can be linked.
 
     Null texts count as empty. A text without words is linked to nothing; one
     with fewer words than a shingle has its whole sequence as its only shingle.
@@ -192,26 +261,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         grid = band_keys(np.frombuffer(b"".join(sketch.to_pylist()), np.uint16).reshape(-1, REGISTERS))
         return pa.ListArray.from_arrays(np.arange(0, grid.size + 1, grid.shape[1], dtype=np.int32), grid.ravel())
 
-    bands = firsts.select("doc_id", F.explode(keys("sketch")).alias("key"))
-    shared = bands.groupBy("key").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = cut_lineage(bands.join(shared.select("key", "head"), "key"))
+    bands = firsts.select("doc_id", F.col("doc_id").alias("component"), F.explode(keys("sketch")).alias("key"))
+    members = _undecided(bands)
+    named = cut_lineage(members.select("doc_id").distinct())
+    sets = cut_lineage(rows.join(named, "doc_id", "left_semi").mapInArrow(
+        _set_rows(shingle_words), "doc_id long, shingles binary"))
+    sketches_of = cut_lineage(firsts.join(named, "doc_id", "left_semi"))
     heads = members.filter("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _verified(_likely(heads, firsts, percent / 100), rows, shingle_words, percent)
-
-    part = connected_components(links)
-    placed = cut_lineage(members.join(part, members.doc_id == part.node, "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    sizes = placed.groupBy("key", "component").count()
-    mixed = sizes.groupBy("key").agg(F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    split = placed.join(mixed.select("key", "main"), "key")
-    others = split.filter("component <> main").select("key", F.col("doc_id").alias("x"), F.col("component").alias("of_x"))
-    across = (
-        split.select("key", F.col("doc_id").alias("y"), F.col("component").alias("of_y")).join(others, "key")
-        .filter("of_x <> of_y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        .join(heads, ["a", "b"], "left_anti")
-    )
-    more = _verified(_likely(across, firsts, percent / 100), rows, shingle_words, percent)
-    groups = connected_components(links.union(more)).withColumnRenamed("node", "first")
+    links = _verified(_likely(heads, sketches_of, percent / 100), sets, percent)
+    part = connected_components(links).withColumnRenamed("node", "doc_id")
+    placed = members.drop("component", "head").join(part, "doc_id", "left")
+    mixed = _undecided(placed.withColumn("component", F.coalesce("component", "doc_id")))
+    links = links.union(_links_across(mixed, sets, percent))
+    groups = connected_components(links).withColumnRenamed("node", "first")
     of_class = classes.join(groups, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
     joined = sketched.drop("sketch").join(of_class, same, "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).withColumn(
