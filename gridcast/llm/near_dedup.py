@@ -22,6 +22,8 @@ REGISTERS, BAND = 128, 4
 MANTISSA_BITS = 10
 #: Standard errors below the threshold at which an estimate still sends a pair to verification.
 MARGIN = 5.0
+#: 64-bit words of the bit map of a member's differences; a power of two.
+MAP_WORDS = 8
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -201,26 +203,34 @@ def _links_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     """Links between components that share a group.
 
     Members meet where they share one of their rarest differences from the
-    group's head, as many as a link can't do without. The differences that both
-    have then give the exact similarity, so only links leave the join.
+    group's head, as many as a link can't do without. Each member carries a bit
+    map of its differences: a bit that only one of two members has set stands
+    for a difference they don't share. Pairs that this doesn't rule out are
+    compared in full.
     """
     differences = _differences(members, sets, percent)
     single = differences.select("a", "b", F.explode("shingles").alias("shingle"))
     common = single.groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = single.join(common, ["a", "shingle"]).groupBy("a", "b").agg(
-        F.sort_array(F.collect_list(F.struct("n", "shingle"))).getField("shingle").alias("shared"))
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).getField("shingle").alias("shared"),
+        *[F.bit_or(F.when(F.expr(f"(shingle >> 6 & {MAP_WORDS - 1}) = {k}"), F.expr("shiftleft(1L, int(shingle & 63))"))
+                   .otherwise(F.lit(0).cast("long"))).alias(f"map_{k}") for k in range(MAP_WORDS)])
     able = cut_lineage(
         differences.withColumn("different", F.size("shingles")).drop("shingles").join(shared, ["a", "b"])
         .filter(F.size("shared") >= F.col("least")))
-    placed = able.withColumn("shingle", F.explode(F.expr("slice(shared, 1, int(size(shared) - least + 1))")))
+    placed = able.withColumn("n", F.size("shared")).withColumn(
+        "shingle", F.explode(F.expr("slice(shared, 1, int(size(shared) - least + 1))"))).drop("shared", "least")
     mixed = placed.groupBy("a", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = cut_lineage(placed.join(mixed.filter("low <> high").select("a", "shingle"), ["a", "shingle"]))
     both = F.col("x.size") + F.col("y.size")
-    apart = F.col("x.different") + F.col("y.different") - 2 * F.size(F.array_intersect("x.shared", "y.shared"))
-    return cut_lineage(placed.alias("x").join(placed.alias("y"), (
+    alone = lambda x, y: sum(F.bit_count(F.expr(f"{x}.map_{k} & ~{y}.map_{k}")) for k in range(MAP_WORDS))
+    most = F.least(F.col("x.n") - alone("x", "y"), F.col("y.n") - alone("y", "x"))
+    apart = F.col("x.different") + F.col("y.different") - 2 * most
+    pairs = cut_lineage(placed.alias("x").join(placed.alias("y"), (
         F.col("x.a") == F.col("y.a")) & (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.component") < F.col("y.component")) & (100 * (both - apart) >= percent * (both + apart))
     ).select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct())
+    return _verified(pairs, sets, percent)
 
 
 def _undecided(members: DataFrame) -> DataFrame:
