@@ -23,6 +23,8 @@ def _random(n: int, seed: int) -> np.ndarray:
 
 
 _BYTE = _random(256, 11)
+#: Other numbers for the bytes, for a second fingerprint of the same text.
+OTHER_BYTE = _random(256, 12)
 _LETTER = np.where(_SPACE, _U(0), _BYTE)
 _STEP = 0x9E3779B97F4A7C13
 _POWERS = np.cumprod(np.full(BLOCK_BYTES, _STEP, _U))
@@ -97,9 +99,9 @@ def word_prints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed(out + (ends - starts).astype(_U))
 
 
-def gram_prints(data: np.ndarray, size: int) -> np.ndarray:
+def gram_prints(data: np.ndarray, size: int, numbers: np.ndarray = _BYTE) -> np.ndarray:
     """A fingerprint of every ``size`` neighbouring bytes, for at most ``BLOCK_BYTES`` bytes."""
-    total = np.append(_U(0), np.cumsum(_BYTE[data] * _POWERS[:len(data)]))
+    total = np.append(_U(0), np.cumsum(numbers[data] * _POWERS[:len(data)]))
     return mixed((total[size:] - total[:-size]) * _INVERSES[:len(data) - size + 1])
 
 

@@ -7,6 +7,10 @@ have equal grams. Strings that share a gram lie side by side and overlap, so
 they travel together as one context. Only contexts whose gram occurs twice are
 gathered, by gram, and each lot gets a suffix array. In suffix order the nearest
 suffix with a smaller position shows an earlier match, the next one a later match.
+
+A gram of a widespread passage can have more contexts than one task can hold, as
+the text around the passage differs. The strings of such a gram are dealt out
+one by one instead, each by its own fingerprint.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ PLACE_BITS = 24
 AT_ONCE = 1 << 18
 #: Bytes of contexts that share a suffix array.
 LOT_BYTES = 1 << 20
+#: Bytes of contexts that one gram may bring together; above that, its strings are dealt out.
+GRAM_BYTES = 1 << 21
 
 
 def _ordered(table: pa.Table) -> pa.Table:
@@ -70,20 +76,60 @@ def contexts(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tup
 
 
 def _send_grams(table: pa.Table, length: int, count: int) -> pa.Table:
+    """The slice's grams, and how many bytes their contexts have; the lowest bit says that a gram stands at several places."""
     data, offsets = arrays.text_bytes(table.column("text"))
-    found = [part for _, _, grams, again in contexts(data, offsets, length) for part in (grams, grams[again])]
-    prints = np.sort(np.concatenate([np.zeros(0, _U), *found]) | _U(1))
+    found = [(grams | _U(1), sizes + length - 1, again) for _, sizes, grams, again in contexts(data, offsets, length)]
+    if not found:
+        return exchange.pack(0, count, np.zeros(0, _U))
+    prints, sizes, again = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(prints)
+    prints, sizes = prints[order], sizes[order]
     first = exchange.runs(prints)
-    once = np.diff(first, append=len(prints)) == 1
-    return exchange.pack(table.column("slice")[0].as_py(), count, prints[first] - once.astype(_U))
+    once = (np.diff(first, append=len(prints)) == 1) & ~np.logical_or.reduceat(again[order], first)
+    total = np.minimum(np.add.reduceat(sizes, first), 2**32 - 1).astype(np.uint32)
+    return exchange.pack(table.column("slice")[0].as_py(), count, prints[first] - once.astype(_U), total)
+
+
+def _shared_grams(bucket_key: tuple, messages: pa.Table, gram_bytes: int) -> pa.Table:
+    """Tell each slice which of its grams stand at several places; the lowest bit is 0 if their contexts are too many."""
+    slices, (prints, sizes) = exchange.unpack(messages, "u8", "u4")
+    order = np.argsort(prints, kind="stable")
+    slices, prints, sizes = slices[order], prints[order], sizes[order].astype(np.int64)
+    keys, again = prints | _U(1), (prints & _U(1)).astype(bool)
+    first = exchange.runs(keys)
+    if not len(first):
+        return exchange.reply(slices, prints, 0)
+    holders = np.diff(first, append=len(keys))
+    shared = np.repeat((holders > 1) | np.logical_or.reduceat(again, first), holders)
+    frequent = np.repeat(np.add.reduceat(sizes, first) > gram_bytes, holders)
+    return exchange.reply(slices[shared], (keys - frequent.astype(_U))[shared], bucket_key[0].as_py())
+
+
+def _string_prints(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A fingerprint of each string, and a second one that tells apart strings whose first ones agree by chance."""
+    return arrays.gram_prints(data, length), (arrays.gram_prints(data, length, arrays.OTHER_BYTE) >> _U(32)).astype(np.uint32)
+
+
+def _by_string(prints: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of strings by their fingerprints, and where in it a new string begins."""
+    order = np.lexsort((checks, prints))
+    prints, checks = prints[order], checks[order]
+    return order, np.append(True, (prints[1:] != prints[:-1]) | (checks[1:] != checks[:-1]))[:len(order)]
 
 
 def _send_contexts(table: pa.Table, replies: pa.Table, length: int, count: int) -> pa.Table:
-    """Each distinct context around a shared gram, with all places where the slice has it."""
+    """Each distinct context around a shared gram, with all places where the slice has it.
+
+    Rows without a gram hold the fingerprints of strings whose gram has too many
+    contexts. A string is in them once, or twice if the slice has it more often.
+    """
     rows: dict[bytes, list[int]] = {}
     grams: list[int] = []
+    strings = [(np.zeros(0, _U), np.zeros(0, np.uint32))]
     if table.num_rows and replies.num_rows:
         shared = np.sort(exchange.unpack(replies, "u8")[1][0])
+        few = (shared & _U(1)).astype(bool)
+        shared, frequent = shared[few], shared[~few]
         data, offsets = arrays.text_bytes(_ordered(table).column("text"))
         for starts, sizes, prints, _ in contexts(data, offsets, length):
             hit = exchange.is_in(prints | _U(1), shared)
@@ -92,12 +138,24 @@ def _send_contexts(table: pa.Table, replies: pa.Table, length: int, count: int)
                 if not places:
                     grams.append(gram)
                 places.append(start)
+            hit = exchange.is_in(prints & ~_U(1), frequent)
+            if hit.any():
+                begin, sizes, starts = starts[0], sizes[hit], starts[hit]
+                at = np.repeat(starts - begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                strings.append(tuple(x[at] for x in _string_prints(data[begin:begin + at[-1] + length], length)))
     keys = np.array(grams, _U)
     slice_id = table.column("slice")[0].as_py() if table.num_rows else 0
-    return pa.table({
+    prints, checks = map(np.concatenate, zip(*strings, strict=True))
+    order, new = _by_string(prints, checks)
+    order = order[new | np.append(False, new)[:len(new)]]
+    dealt = exchange.pack(slice_id, count, prints[order], checks[order])
+    found = pa.table({
         "bucket": pa.array(exchange.bucket_of(keys, count)), "gram": pa.array(keys.view(np.int64)),
         "starts": pa.array([np.array([slice_id, *p]).tobytes() for p in rows.values()], pa.binary()),
         "context": pa.array([*rows], pa.binary())})
+    return pa.concat_tables([found, pa.table({
+        "bucket": dealt.column("bucket"), "gram": pa.nulls(len(dealt), pa.int64()),
+        "starts": pa.array([np.int64(slice_id).tobytes()] * len(dealt), pa.binary()), "context": dealt.column("data")})])
 
 
 def suffix_classes(data: np.ndarray, length: int) -> np.ndarray:
@@ -150,8 +208,26 @@ def _lots(groups: Iterator[dict[bytes, list[int]]]) -> Iterator[list[bytes]]:
         yield lot
 
 
+def _match_strings(table: pa.Table) -> pa.Table:
+    """Tell the slices which of their fingerprinted strings stand at several places."""
+    senders = np.frombuffer(b"".join(table.column("starts").to_pylist()), np.int64)
+    slices, (prints, checks) = exchange.unpack(
+        pa.table({"slice": pa.array(senders), "data": table.column("context")}), "u8", "u4")
+    order, new = _by_string(prints, checks)
+    again = order[~(new & np.append(new[1:], True))]
+    found = exchange.reply(slices[again], prints[again], 0)
+    return pa.table({"slice": found.column("slice"), "starts": pa.array([b""] * len(found), pa.binary()),
+                     "windows": found.column("data")})
+
+
 def _match(table: pa.Table, length: int) -> pa.Table:
-    """Mark the repeated strings of all contexts in a bucket and tell the slices that hold them."""
+    """Mark the repeated strings of all contexts in a bucket and tell the slices that hold them.
+
+    Marks without starts hold the fingerprints of repeated strings.
+    """
+    if table.column("gram").null_count:
+        strings = _match_strings(table.filter(table.column("gram").is_null()))
+        return pa.concat_tables([strings, _match(table.filter(table.column("gram").is_valid()), length)])
     grams = table.column("gram").to_numpy()
     texts, starts = table.column("context").to_pylist(), table.column("starts").to_pylist()
     by_gram: dict[int, dict[bytes, list[int]]] = {}
@@ -173,13 +249,32 @@ def _match(table: pa.Table, length: int) -> pa.Table:
                      zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)], ["slice", "starts", "windows"])
 
 
+def _places(data: np.ndarray, offsets: np.ndarray, prints: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """Where strings with the given fingerprints begin."""
+    prints = np.unique(prints)
+    # Most strings differ from all of these in their first bits already.
+    likely = np.zeros(1 << 22, bool)
+    likely[prints >> _U(42)] = True
+    step = max(AT_ONCE, 2 * length)
+    for base in range(0, max(len(data) - length + 1, 0), step):
+        own = arrays.gram_prints(data[base:base + step + length - 1], length)
+        at = np.flatnonzero(likely[own >> _U(42)])
+        at = at[exchange.is_in(own[at], prints)] + base
+        yield at[at + length <= offsets[np.searchsorted(offsets, at, "right")]]
+
+
 def _cut(table: pa.Table, marks: pa.Table, length: int) -> pa.Table:
     table = _ordered(table)
     data, offsets = arrays.text_bytes(table.column("text"))
-    found = [np.zeros(0, np.int64)]
-    for starts, windows in zip(marks.column("starts"), marks.column("windows"), strict=True):
-        places = np.frombuffer(starts.as_buffer(), np.int64)
-        found.append((places[:, None] + np.frombuffer(windows.as_buffer(), np.int32)).ravel())
+    found, prints = [np.zeros(0, np.int64)], []
+    for starts, windows in zip(marks.column("starts").to_pylist(), marks.column("windows"), strict=True):
+        if starts:
+            places = np.frombuffer(starts, np.int64)
+            found.append((places[:, None] + np.frombuffer(windows.as_buffer(), np.int32)).ravel())
+        else:
+            prints.append(np.frombuffer(windows.as_buffer(), _U))
+    if prints:
+        found += _places(data, offsets, np.concatenate(prints), length)
     gone = arrays.covered(np.concatenate(found), length, len(data))
     before = lambda marks: np.append(np.int32(0), np.cumsum(marks, dtype=np.int32))[offsets].astype(np.int64)
     removed = before(gone)
@@ -196,7 +291,8 @@ def _cut(table: pa.Table, marks: pa.Table, length: int) -> pa.Table:
         "kept": pa.array([kept[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())})
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 400, slices: Slices | None = None) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 400, slices: Slices | None = None,
+                            gram_bytes: int = GRAM_BYTES) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also begins anywhere else.
 
     Texts are UTF-8 bytes. A string lies in one document; its other occurrence
@@ -209,11 +305,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, slices: Slices |
     Null texts count as empty; texts shorter than ``length`` stay whole. Rows
     are texts of their own even if their ids repeat. A null id is returned as
     the largest possible id. Other columns are ignored.
+
+    ``gram_bytes`` bounds the text that is compared in one piece, not the result.
     """
     parts = slices or sliced(docs)
     count = parts.count
     shared = parts.ask(lambda t: _send_grams(t, length, count)).groupBy("bucket").applyInArrow(
-        exchange.shared_prints, exchange.MESSAGE)
+        lambda k, t: _shared_grams(k, t, gram_bytes), exchange.MESSAGE)
     # Contexts compress well, so their size would lead Spark to put many buckets into one task.
     marks = parts.ask_again(shared, lambda t, r: _send_contexts(t, r, length, count), CONTEXTS).repartition(
         count, "bucket").groupBy("bucket").applyInArrow(lambda t: _match(t, length), MARKS)

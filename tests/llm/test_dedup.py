@@ -7,9 +7,13 @@ import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from gridcast.llm import substring_dedup
 from gridcast.llm.exact_dedup import exact_duplicates
+from gridcast.llm.exchange import sliced
 from gridcast.llm.near_dedup import near_duplicates
 from gridcast.llm.passage_dedup import remove_repeated_passages
 from gridcast.llm.substring_dedup import remove_repeated_strings
@@ -121,8 +125,9 @@ def test_repeated_passages_match_brute_force(spark, window):
     assert any(removed for _, removed, _ in want.values())
 
 
-@pytest.mark.parametrize(("length", "seed"), [(20, 5), (31, 6)])
-def test_repeated_strings_match_brute_force(spark, length, seed):
+@pytest.mark.parametrize(("length", "seed", "gram_bytes"), [
+    (20, 5, substring_dedup.GRAM_BYTES), (31, 6, substring_dedup.GRAM_BYTES), (20, 5, 200), (31, 6, 0)])
+def test_repeated_strings_match_brute_force(spark, length, seed, gram_bytes):
     texts = [t and t[:300] for t in invented_texts(seed)] + ["qrs " * 40, "uv" * 11 + "w", "the " * 30 + "x " * 30, "z the " + "the " * 20 + "end"]
     data = [(t or "").encode() for t in texts]
     count = Counter(d[k:k + length] for d in data for k in range(len(d) - length + 1))
@@ -134,11 +139,28 @@ def test_repeated_strings_match_brute_force(spark, length, seed):
                 gone[k:k + length] = [True] * length
         spans = sum(g and not before for g, before in zip(gone, [False, *gone], strict=False))
         want[i] = (len(d), sum(gone), spans, bytes(b for b, g in zip(d, gone, strict=True) if not g))
-    rows = remove_repeated_strings(table(spark, texts), length).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == want
+    slices = sliced(table(spark, texts), 2000)
+    for parts in (None, slices):
+        rows = remove_repeated_strings(table(spark, texts), length, parts, gram_bytes).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == want
+    assert slices.count > 1
     assert any(removed for _, removed, _, _ in want.values())
 
 
+def test_texts_around_a_widespread_passage_are_spread_over_buckets():
+    letters = np.random.default_rng(4).integers(97, 123, (8000, 1300), dtype=np.uint8)
+    letters[:, 400:850] = letters[0, 400:850]
+    texts = pa.table({"slice": pa.array([0] * len(letters)), "doc_id": pa.array(range(len(letters))),
+                      "text": pa.array([row.tobytes().decode() for row in letters])})
+    grams = substring_dedup._send_grams(texts, 400, 16)
+    shared = substring_dedup._shared_grams((pa.scalar(0),), grams, substring_dedup.GRAM_BYTES)
+    sent = substring_dedup._send_contexts(texts, shared, 400, 16)
+    sizes = Counter()
+    for bucket, context in zip(sent.column("bucket").to_pylist(), sent.column("context").to_pylist(), strict=True):
+        sizes[bucket] += len(context)
+    assert max(sizes.values()) < sum(sizes.values()) / 8
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeated_passages, remove_repeated_strings])
 def test_no_rows_give_no_rows(spark, operator):
     assert operator(table(spark, [])).collect() == []
