@@ -72,8 +72,8 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without later copies of repeated runs of lines."""
-    return remove_repeated_lines(read_table(spark, folder, "documents"))
+    """What is left of every document without later copies of repeated lines, however short."""
+    return remove_repeated_lines(read_table(spark, folder, "documents"), min_chars=1)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

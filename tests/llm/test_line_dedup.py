@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from gridcast.llm import jobs
 from gridcast.llm.line_dedup import remove_repeated_lines
 
 SCHEMA = "doc_id long, text string, line string, a int, rank int"
@@ -53,3 +54,10 @@ def test_odd_rows(spark):
     long = "a line that is long enough to count"
     rows = remove_repeated_lines(frame([(None, long), (5, long), (5, long), (7, long + "\nend"), (7, None)])).collect()
     assert sorted((r.doc_id or 99, r.text) for r in rows) == [(5, long), (5, long), (7, ""), (7, "end"), (99, "")]
+
+
+def test_named_query_removes_short_lines(spark, tmp_path):
+    texts = ["one\nAll rights reserved.\n", "two\nAll rights reserved.\nend", "x\n\ny", "z\nx"]
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert {r.doc_id: r.text for r in jobs.line_dedup(spark, str(tmp_path)).collect()} == {
+        0: texts[0], 1: "two\nend", 2: texts[2], 3: "z"}
