@@ -23,6 +23,9 @@ from gridcast.llm.common import id_and_text, whole_text
 
 _U = np.uint64
 STEP = 32
+#: Words from one passage of a long benchmark item to the next. Any 64 words of the item then
+#: miss at most 6 words of some passage, which leaves enough of the passage and of its answer.
+STRIDE = 12
 #: Benchmark passages that one pass over the corpus looks for; more of them take more passes.
 BLOCK = 1000
 #: Steps whose word vectors are held in memory at once.
@@ -198,19 +201,24 @@ def matched(passage: list[int], around: list[int], share: float) -> float:
 
 
 def _passages(benchmark: DataFrame) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
-    """Blocks of benchmark passages of two steps each: their items and words."""
+    """Blocks of benchmark passages of two steps each: their items and words.
+
+    Passages of a long item overlap, and the last one ends with the item.
+    """
     rows = benchmark.select("item_id", whole_text().alias("text")).filter("text <> ''")
-    blocks = max(1, math.ceil((rows.agg(F.sum(F.length("text"))).first()[0] or 0) / (BLOCK * STEP * 4)))
+    size = F.length("text")
+    passages = F.greatest(size / (STEP * 4), (size - 2 * STEP * 5) / (STRIDE * 5))
+    blocks = max(1, math.ceil((rows.agg(F.sum(passages)).first()[0] or 0) / BLOCK))
     for k in range(blocks):
         items, found = [], []
         part = rows.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow()
         for base, words, first, of in word_steps(part.column("text")):
             for text in np.unique(of):
                 own = words[first[np.searchsorted(of, text)]:np.append(first, len(words))[np.searchsorted(of, text, "right")]]
-                for a in range(0, len(own), 2 * STEP):
-                    if a == 0 or len(own) - a >= STEP:
-                        items.append(base + int(text))
-                        found.append(own[a:a + 2 * STEP])
+                last = max(len(own) - 2 * STEP, 0)
+                for a in (*range(0, last, STRIDE), last):
+                    items.append(base + int(text))
+                    found.append(own[a:a + 2 * STEP])
         if found:
             yield part.column("item_id").combine_chunks().take(pa.array(items)), found
 
@@ -236,7 +244,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, rank: int = 128, cosin
     ``benchmark`` has ``item_id`` and ``text``. A document is returned once for
     each item of which it holds at least ``share`` of a passage's words in order,
     with the best passage's values. Case and ASCII punctuation don't matter.
-    Items longer than 64 words count as several passages.
+    Items longer than 64 words count as several passages that overlap, so a
+    document may hold any 64 neighbouring words of them.
 
     Null and empty texts hit nothing, and neither do items without words. Rows
     that share an id are one document; a null id is returned as such. Without

@@ -53,6 +53,17 @@ def test_finds_what_was_planted_and_nothing_else(corpus):
     assert all(0.8 <= r.share <= 1 for r in rows)
 
 
+def test_finds_excerpts_of_long_items(spark):
+    rng = random.Random(8)
+    items = [sentence(rng, n) for n in (128, 95, 150)]
+    excerpts = [(0, 24, 104), (1, 31, 95), *((2, a, a + 64) for a in range(0, 87, 3))]
+    docs = [(i, " ".join(sentence(rng, rng.randint(0, 99)) + items[k][a:b] + sentence(rng, 50)))
+            for i, (k, a, b) in enumerate(excerpts)] + [(i, " ".join(sentence(rng, 200))) for i in range(100, 200)]
+    rows = benchmark_hits(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(
+        [(k, " ".join(w)) for k, w in enumerate(items)], "item_id int, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(i, k) for i, (k, _, _) in enumerate(excerpts)]
+
+
 def test_empty_tables(corpus):
     docs, items, _ = corpus
     assert benchmark_hits(docs.limit(0), items).collect() == []
