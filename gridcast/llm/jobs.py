@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridcast.llm.common import read_table
 from gridcast.llm.decontamination import benchmark_hits
 from gridcast.llm.exact_dedup import exact_duplicates
+from gridcast.llm.filter_audit import filter_interactions, text_filters
 from gridcast.llm.line_dedup import remove_repeated_lines
 from gridcast.llm.main_text import extract_main_text, fit_scores
 from gridcast.llm.mixing import mix_sources
@@ -17,6 +18,7 @@ from gridcast.llm.near_dedup import near_duplicates
 from gridcast.llm.passage_dedup import remove_repeated_passages
 from gridcast.llm.quality import fit_neighbours, quality_score
 from gridcast.llm.substring_dedup import remove_repeated_strings
+from gridcast.llm.token_alignment import align_tokens
 from gridcast.llm.token_counts import count_tokens
 
 
@@ -79,3 +81,15 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the items they hold."""
     return benchmark_hits(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between the tokens of a byte-level and a sentencepiece vocabulary in every document."""
+    paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(read_table(spark, folder, "documents"), *paths)
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each of their 120 orders, by source."""
+    docs, failing = text_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return filter_interactions(docs, failing)
