@@ -96,16 +96,16 @@ def common_prefix(a: str, b: str) -> int:
     return low
 
 
-def locate_turns(turns: Sequence[Turn], template: Template) -> tuple[str, list[Span], int]:
-    """Render a conversation: the output, its turns' spans, and how many turns were rewritten later.
+def _locate(turns: Sequence[Turn], template: Template, first: int = 0) -> tuple[str, list[Span], int]:
+    """Output, spans of the turns from ``first`` on, and how many of these were rewritten, from every prefix.
 
     A turn begins where the output for the turns up to it departs from the one
     before. Two one-letter texts in its place show how much the template writes
     before and after a text. Where the outputs depart inside an earlier turn, the
     template has rewritten it; its span is dropped, as it no longer holds.
     """
-    before, spans, rewritten = template([]), [], 0
-    for k, turn in enumerate(turns):
+    before, spans, rewritten = template(turns[:first]), [], 0
+    for k, turn in enumerate(turns[first:], first):
         output = template(turns[:k + 1])
         start = common_prefix(before, output)
         kept = [span for span in spans if span.text_end <= start]
@@ -120,6 +120,30 @@ def locate_turns(turns: Sequence[Turn], template: Template) -> tuple[str, list[S
     return before, spans, rewritten
 
 
+def locate_turns(turns: Sequence[Turn], template: Template, block: int = 16) -> tuple[str, list[Span], int]:
+    """Render a conversation: the output, its turns' spans, and how many turns were rewritten later.
+
+    Long conversations are rendered in blocks of turns, each after two turns from
+    the start and the two before it, so that time grows with their length. If
+    the parts don't make up the whole output, or turns are rewritten, every
+    prefix is rendered whole instead.
+    """
+    output, spans, rewritten = _locate(turns[:2 * block], template)
+    if len(turns) <= 2 * block:
+        return output, spans, rewritten
+    parts, at = [output], len(output)
+    for first in range(2 * block, len(turns), block):
+        context = [*turns[:2], *turns[first - 2:first]]
+        known = len(template(context))
+        output, found, changed = _locate([*context, *turns[first:first + block]], template, len(context))
+        rewritten += changed
+        spans += [Span(s.role, *(place + at - known for place in s[1:])) for s in found]
+        parts.append(output[known:])
+        at += len(parts[-1])
+    whole = template(turns)
+    return _locate(turns, template) if rewritten or "".join(parts) != whole else (whole, spans, 0)
+
+
 _SPAN = pa.struct([("role", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
                    ("text_start", pa.int64()), ("text_end", pa.int64())])
 _FORMATTED = pa.struct([("formatted", pa.string()), ("spans", pa.list_(_SPAN)), ("n_rewritten", pa.int64())])
@@ -136,8 +160,7 @@ def format_chats(conversations: DataFrame, template: Template = instruct_templat
     Rows are ordered by turn, null turns first; rows with the same turn follow by
     role and text, and repeated rows are turns of their own. Null roles and texts
     count as empty. Rows without a conversation id form one conversation. A
-    conversation lies in one row, so it must fit in memory; rendering its
-    prefixes takes time that grows with the square of its turns. Other columns are ignored.
+    conversation lies in one row, so it must fit in memory. Other columns are ignored.
     """
     turn = F.struct("turn", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")))
 

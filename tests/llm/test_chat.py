@@ -41,6 +41,14 @@ def test_rewritten_turns_lose_their_span():
     assert [output[s.text_start:s.text_end] for s in spans] == ["one", "two", "last answer"]
 
 
+def test_long_conversations_equal_rendering_every_prefix():
+    turns = [Turn(("user", "assistant", "tool")[k % 3], f"{k} </s>" * (k % 4)) for k in range(75)]
+    numbered = lambda ts: "".join(f"{k}{t.role}:{t.text}|" for k, t in enumerate(ts))
+    closed = lambda ts: instruct_template(ts) + "END"
+    for template in (instruct_template, numbered, closed):
+        assert locate_turns(turns, template, block=8) == locate_turns(turns, template, block=100)
+
+
 def test_conversations_with_odd_rows(spark):
     long = "word </s> " * 30_000
     rows = [(1, 1, "assistant", "[INST] b", 0), (1, 0, "user", "a", 0), (2, None, None, None, 0), (2, 0, "assistant", long, 0),
