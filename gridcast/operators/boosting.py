@@ -5,12 +5,11 @@ The trees follow Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System"
 exact greedy splits between distinct feature values, gain
 GL^2/(HL+lambda) + GR^2/(HR+lambda) - G^2/(H+lambda), leaf weight -G/(H+lambda),
 shrinkage, column sampling per tree and a learned default branch for missing
-values. Models are fitted inside grouped Spark tasks and never stored.
+values. Models are fitted inside grouped Spark tasks, many at once, and never stored.
 """
 
 from __future__ import annotations
 
-import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,69 +66,137 @@ def best_split(x, g, h, reg_lambda=1.0, min_child_weight=1.0, parent=None):
     return Split(float(allg[i]), -1, float(thr), lefts[i // cut.size])
 
 
-def _grow(X, g, h, rows, feats, depth, p: BoostParams):
-    G, H = g[rows].sum(), float(rows.size)
-    leaf = ("leaf", -G / (H + p.reg_lambda))
-    if depth >= p.max_depth or H < 2 * p.min_child_weight:
-        return leaf
-    best = None
-    for f in feats:
-        s = best_split(X[rows, f], g[rows], h[rows], p.reg_lambda, p.min_child_weight)
-        if s is not None and (best is None or s.gain > best.gain):
-            s.feature = f
-            best = s
-    if best is None or best.gain <= MIN_GAIN:
-        return leaf
-    x = X[rows, best.feature]
-    go_left = np.where(np.isnan(x), best.default_left, x < best.threshold)
-    return (
-        "split", best.feature, best.threshold, best.default_left,
-        _grow(X, g, h, rows[go_left], feats, depth + 1, p),
-        _grow(X, g, h, rows[~go_left], feats, depth + 1, p),
-    )
-
-
-def predict_tree(tree, X):
-    if tree[0] == "leaf":
-        return np.full(X.shape[0], tree[1])
-    _, f, thr, dleft, left, right = tree
-    x = X[:, f]
-    go_left = np.where(np.isnan(x), dleft, x < thr)
-    out = np.empty(X.shape[0])
-    if go_left.any():
-        out[go_left] = predict_tree(left, X[go_left])
-    if (~go_left).any():
-        out[~go_left] = predict_tree(right, X[~go_left])
-    return out
-
-
 def n_sampled(p_features: int, colsample: float) -> int:
     return max(1, min(p_features, int(round(colsample * p_features))))
 
 
-def boost_predict(X, y, X_test, p: BoostParams, seed: int, record_rounds=()):
-    """Fit ``p.rounds`` trees on (X, y) and score ``X_test``.
+@dataclass
+class Sample:
+    """What one model is fitted on, the rows to score, and the seed that draws its features."""
+
+    X: np.ndarray
+    y: np.ndarray
+    X_test: np.ndarray
+    seed: int
+
+
+@dataclass
+class Fit:
+    """Predictions after the last round and after chosen ones; splits and their gains for each feature."""
+
+    prediction: np.ndarray
+    recorded: dict[int, np.ndarray]
+    n_splits: np.ndarray
+    gains: np.ndarray
 
-    Returns the test predictions after the last round and, for each round
-    count in ``record_rounds``, after that many rounds.
+
+class _Grower:
+    """Grows one tree for each of many models at once.
+
+    Models are padded to the same number of rows; padding and rows to score
+    are routed through the trees but have no weight. Each feature is sorted
+    once: a node's rows keep that order, so its split comes from running sums in
+    which all other rows count zero.
     """
-    n, k = X.shape
-    base = float(np.mean(y)) if p.base_score is None else float(p.base_score)
-    pred = np.full(n, base)
-    test = np.full(X_test.shape[0], base)
-    h = np.ones(n)
-    rows = np.arange(n)
-    rng = np.random.default_rng(seed)
-    m = n_sampled(k, p.colsample)
+
+    def __init__(self, samples: list[Sample], p: BoostParams):
+        n_rows = [len(s.y) + len(s.X_test) for s in samples]
+        self.p, self.rows = p, np.arange(len(samples))
+        self.X = np.full((len(samples), samples[0].X.shape[1], max(n_rows)), np.nan)
+        self.train = np.zeros((len(samples), max(n_rows)), bool)
+        for x, train, s in zip(self.X, self.train, samples, strict=True):
+            x[:, :len(s.y)], x[:, len(s.y):len(s.y) + len(s.X_test)] = s.X.T, s.X_test.T
+            train[:len(s.y)] = True
+        self.order = np.argsort(self.X, axis=2, kind="stable")
+        self.sorted = np.take_along_axis(self.X, self.order, axis=2)
+        self.n_splits = np.zeros(self.X.shape[:2], np.int64)
+        self.gains = np.zeros(self.X.shape[:2])
+
+    def tree(self, g: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Leaf weight of every row; ``features`` are those that each model may split on."""
+        self.g, self.features = g, features
+        pick = self.rows[:, None], features
+        self.x, self.at = self.sorted[pick], self.order[pick]
+        self.leaf = np.zeros_like(g)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            self._node(np.ones_like(self.train), 0)
+        return self.leaf
+
+    def _node(self, here: np.ndarray, depth: int) -> None:
+        member = here & self.train
+        G, H = np.where(member, self.g, 0.0).sum(axis=1), member.sum(axis=1).astype(float)
+        self.leaf = np.where(here, (-G / (H + self.p.reg_lambda))[:, None], self.leaf)
+        if depth >= self.p.max_depth:
+            return
+        gain, which, threshold, missing_left = self._best(member, G, H)
+        split = (gain > MIN_GAIN) & (H >= 2 * self.p.min_child_weight)
+        if not split.any():
+            return
+        feature = self.features[self.rows, which]
+        np.add.at(self.n_splits, (self.rows[split], feature[split]), 1)
+        np.add.at(self.gains, (self.rows[split], feature[split]), gain[split])
+        x = self.X[self.rows, feature]
+        left = np.where(np.isnan(x), missing_left[:, None], x < threshold[:, None])
+        here = here & split[:, None]
+        self._node(here & left, depth + 1)
+        self._node(here & ~left, depth + 1)
+
+    def _best(self, member, G, H):
+        """Each model's best split of a node: gain, place of its feature, threshold, side of missing values.
+
+        Ties go to the first feature, missing values on the right and the smallest threshold.
+        """
+        n, places, width = self.x.shape
+        inside = np.take_along_axis(np.broadcast_to(member[:, None], self.x.shape), self.at, axis=2)
+        g = np.where(inside, np.take_along_axis(np.broadcast_to(self.g[:, None], self.x.shape), self.at, axis=2), 0.0)
+        known = inside & ~np.isnan(self.x)
+        after = np.minimum.accumulate(np.where(known, self.x, np.inf)[:, :, ::-1], axis=2)[:, :, ::-1]
+        after = np.concatenate([after[:, :, 1:], np.full((n, places, 1), np.inf)], axis=2)
+        cut = known & (after > self.x) & np.isfinite(after)
+        gl, hl = np.where(known, g, 0.0).cumsum(axis=2), known.cumsum(axis=2).astype(float)
+        missing = inside & ~known
+        gm, hm = np.where(missing, g, 0.0).sum(axis=2)[:, :, None], missing.sum(axis=2)[:, :, None]
+        G, H, p = G[:, None, None], H[:, None, None], self.p
+        gains = []
+        for left, weight in ((gl, hl), (gl + gm, hl + hm)):
+            gain = left ** 2 / (weight + p.reg_lambda) + (G - left) ** 2 / (H - weight + p.reg_lambda) - G ** 2 / (H + p.reg_lambda)
+            gains.append(np.where(cut & (weight >= p.min_child_weight) & (H - weight >= p.min_child_weight), gain, -np.inf))
+        every = np.concatenate(gains, axis=2)
+        best = every.argmax(axis=2)
+        gain = np.take_along_axis(every, best[:, :, None], axis=2)[:, :, 0]
+        which = gain.argmax(axis=1)
+        best = best[self.rows, which]
+        at = self.rows, which, best % width
+        return gain[self.rows, which], which, (self.x[at] + after[at]) / 2.0, best >= width
+
+
+def boost(samples: list[Sample], p: BoostParams, record_rounds=()) -> list[Fit]:
+    """Fit ``p.rounds`` trees for every sample (each with at least one training row) and score its rows."""
+    if not samples:
+        return []
+    grower = _Grower(samples, p)
+    k, m = samples[0].X.shape[1], n_sampled(samples[0].X.shape[1], p.colsample)
+    y = np.zeros(grower.train.shape)
+    for row, s in zip(y, samples, strict=True):
+        row[:len(s.y)] = s.y
+    base = [float(np.mean(s.y)) if p.base_score is None else float(p.base_score) for s in samples]
+    value = np.repeat(np.array(base)[:, None], y.shape[1], axis=1)
+    draws = [np.random.default_rng(s.seed) for s in samples]
     recorded = {}
     for r in range(1, p.rounds + 1):
-        feats = np.sort(rng.choice(k, size=m, replace=False))
-        tree = _grow(X, pred - y, h, rows, feats, 0, p)
-        pred = pred + p.learning_rate * predict_tree(tree, X)
-        test = test + p.learning_rate * predict_tree(tree, X_test)
+        features = np.stack([np.sort(rng.choice(k, size=m, replace=False)) for rng in draws])
+        value = value + p.learning_rate * grower.tree(np.where(grower.train, value - y, 0.0), features)
         if r in record_rounds:
-            recorded[r] = test.copy()
-    return test, recorded
+            recorded[r] = value
+    scored = lambda i, values: values[i, len(samples[i].y):len(samples[i].y) + len(samples[i].X_test)]
+    return [Fit(scored(i, value), {r: scored(i, v) for r, v in recorded.items()}, grower.n_splits[i], grower.gains[i])
+            for i in range(len(samples))]
+
+
+def boost_predict(X, y, X_test, p: BoostParams, seed: int, record_rounds=()):
+    """Fit one model on (X, y) and score ``X_test``: the last predictions and those after ``record_rounds``."""
+    fit = boost([Sample(X, y, X_test, seed)], p, record_rounds)[0]
+    return fit.prediction, fit.recorded
 
 
 def stump_predict(x, y, x_test, learning_rate=0.1, reg_lambda=1.0):
@@ -150,8 +217,3 @@ def stump_predict(x, y, x_test, learning_rate=0.1, reg_lambda=1.0):
     if x_test is None or np.isnan(x_test):
         return s.threshold, base, base
     return s.threshold, base, base + (leaf_l if x_test < s.threshold else leaf_r)
-
-
-def group_seed(*parts) -> int:
-    """Stable seed of a group key, the same in every process and run."""
-    return zlib.crc32("|".join(str(p) for p in parts).encode("utf-8"))

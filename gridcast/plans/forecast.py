@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.config import FEATURES, BoostParams, RunConfig
@@ -99,64 +101,104 @@ FIT_SCHEMA = (
     "state string, type string, anchor date, tb int, horizon int, n_train long, "
     "rounds int, threshold double, base double, prediction double, status string"
 )
+GAIN_SCHEMA = "state string, type string, anchor date, tb int, feature string, n_splits long, gain double"
+#: Neighbouring slots whose models one task fits together.
+SLOTS_TOGETHER = 16
 
 
-def _fit_groups(mode: str, params: BoostParams, rounds_list, features):
-    feats = list(features)
+def _samples(rows: pd.DataFrame, origins: pd.DataFrame, features) -> Iterator[tuple[dict, boosting.Sample]]:
+    """Each origin's key with its training rows and its scoring row, if there is one."""
+    rows = rows.sort_values(["tb", "date"], kind="stable")
+    slots = rows["tb"].to_numpy()
+    dates = pd.to_datetime(rows["date"]).to_numpy().astype("datetime64[D]")
+    labels = rows["label"].to_numpy(dtype=float, na_value=np.nan)
+    X = rows[list(features)].to_numpy(dtype=float, na_value=np.nan)
+    for o in origins.itertuples(index=False):
+        here = slice(*np.searchsorted(slots, [o.tb, o.tb + 1]))
+        train = (dates[here] <= np.datetime64(o.last_train_origin, "D")) & ~np.isnan(labels[here])
+        test = dates[here] == np.datetime64(o.origin, "D")
+        key = dict(state=o.state, type=o.type, anchor=o.anchor, tb=int(o.tb), horizon=int(o.horizon), n_train=int(train.sum()))
+        yield key, boosting.Sample(X[here][train], labels[here][train], X[here][test][:1], int(o.seed))
 
+
+def _status(sample: boosting.Sample) -> str:
+    if not len(sample.y):
+        return "no training rows" if len(sample.X_test) else "no data"
+    return "ok" if len(sample.X_test) else "no scoring row"
+
+
+def _fitted(samples: list[boosting.Sample], params: BoostParams, rounds=()) -> list[boosting.Fit | Exception]:
+    """All models at once; if that fails, one by one, so a bad model doesn't stop the others."""
+    try:
+        return boosting.boost(samples, params, rounds)
+    except Exception as error:
+        return [error] if len(samples) == 1 else [fit for s in samples for fit in _fitted([s], params, rounds)]
+
+
+def _boosted(params: BoostParams, rounds_list, features):
+    def fit(rows: pd.DataFrame, origins: pd.DataFrame) -> pd.DataFrame:
+        found = [(key | {"status": _status(s)}, s) for key, s in _samples(rows, origins, features)]
+        fits = iter(_fitted([s for key, s in found if key["status"] == "ok"], params, set(rounds_list)))
+        out = []
+        for key, s in found:
+            result = next(fits) if key["status"] == "ok" else None
+            if isinstance(result, Exception):
+                key["status"], result = f"failed: {type(result).__name__}: {result}", None
+            out += [{**key, "rounds": r, "base": float(np.mean(s.y)) if result else None,
+                     "prediction": float(result.recorded[r][0]) if result else None} for r in rounds_list]
+        return pd.DataFrame(out, columns=_names(FIT_SCHEMA))
+    return fit
+
+
+def _stumps(params: BoostParams, features):
     def fit(rows: pd.DataFrame, origins: pd.DataFrame) -> pd.DataFrame:
         out = []
-        if origins.empty:
-            return pd.DataFrame(columns=FIT_SCHEMA_COLS)
-        if rows.empty:
-            dates = np.array([], dtype="datetime64[D]")
-            labels = np.array([], dtype=float)
-            X_all = np.zeros((0, len(feats)))
-        else:
-            rows = rows.sort_values("date", kind="stable")
-            dates = pd.to_datetime(rows["date"]).to_numpy().astype("datetime64[D]")
-            labels = rows["label"].to_numpy(dtype=float, na_value=np.nan)
-            X_all = rows[feats].to_numpy(dtype=float, na_value=np.nan)
-        for o in origins.itertuples(index=False):
-            last = np.datetime64(o.last_train_origin, "D")
-            train = (dates <= last) & ~np.isnan(labels)
-            test = dates == np.datetime64(o.origin, "D")
-            n_train = int(train.sum())
-            if n_train == 0 and not test.any():
-                continue
-            key = dict(state=o.state, type=o.type, anchor=o.anchor, tb=int(o.tb),
-                       horizon=int(o.horizon), n_train=n_train, status="ok")
-            try:
-                out.extend(fit_one(key, X_all[train], labels[train], X_all[test][:1]))
-            except Exception as exc:  # one bad model must not stop the others
-                out.append({**key, "rounds": rounds_list[-1], "threshold": None, "base": None,
-                            "prediction": None, "status": f"failed: {type(exc).__name__}: {exc}"})
-        return pd.DataFrame(out, columns=FIT_SCHEMA_COLS)
-
-    def fit_one(key, X, y, x_test):
-        """Rows of one model: its prediction(s), or NULL without training or scoring row."""
-        if mode == "stump":
-            ok = ~np.isnan(X[:, 0])
-            X, y = X[ok], y[ok]
-            if y.size == 0:
-                return [{**key, "rounds": 1, "threshold": None, "base": None, "prediction": None}]
-            xt = x_test[0, 0] if x_test.shape[0] else None
-            thr, base, pred = boosting.stump_predict(X[:, 0], y, xt, params.learning_rate,
-                                                     params.reg_lambda)
-            return [{**key, "rounds": 1, "threshold": thr, "base": base, "prediction": pred}]
-        if y.size == 0 or x_test.shape[0] == 0:
-            return [{**key, "rounds": r, "threshold": None, "base": None, "prediction": None}
-                    for r in rounds_list]
-        seed = boosting.group_seed(key["state"], key["type"], key["anchor"], key["tb"])
-        last, recorded = boosting.boost_predict(X, y, x_test, params, seed, set(rounds_list))
-        base = float(np.mean(y))
-        return [{**key, "rounds": r, "threshold": None, "base": base,
-                 "prediction": float(recorded.get(r, last)[0])} for r in rounds_list]
+        for key, s in _samples(rows, origins, features):
+            key |= {"rounds": 1, "status": _status(s)}
+            known = ~np.isnan(s.X[:, 0])
+            if known.any():
+                names = "threshold", "base", "prediction"
+                key |= zip(names, boosting.stump_predict(
+                    s.X[known, 0], s.y[known], s.X_test[0, 0] if len(s.X_test) else None, params.learning_rate, params.reg_lambda))
+            out.append(key)
+        return pd.DataFrame(out, columns=_names(FIT_SCHEMA))
+    return fit
+
 
+def _gains(params: BoostParams, features):
+    def fit(rows: pd.DataFrame, origins: pd.DataFrame) -> pd.DataFrame:
+        found = [(key, s) for key, s in _samples(rows, origins, features) if len(s.y)]
+        out = [{**key, "feature": name, "n_splits": n, "gain": gain}
+               for (key, _), result in zip(found, boosting.boost([s for _, s in found], params), strict=True)
+               for name, n, gain in zip(features, result.n_splits, result.gains, strict=True)]
+        return pd.DataFrame(out, columns=_names(GAIN_SCHEMA))
     return fit
 
 
-FIT_SCHEMA_COLS = [c.strip().split(" ")[0] for c in FIT_SCHEMA.split(",")]
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(",")]
+
+
+def _grouped(supervised: DataFrame, origins: DataFrame, features, fit, schema: str) -> DataFrame:
+    """Run ``fit`` on the supervised rows and origins of some neighbouring slots of a state and horizon.
+
+    Each supervised row is shuffled once, however many anchors use it. A task
+    holds the history of a few slots, which grows with the length of a series but not
+    with the number of series. A model's features are drawn by the names in its
+    key, or by a column ``seed`` of the origins.
+    """
+    ship_by_value()
+    lot = F.floor((F.col("tb") - 1) / SLOTS_TOGETHER).cast("int").alias("lot")
+    seed = F.col("seed") if "seed" in origins.columns else model_seed("state", "anchor")
+    rows = supervised.select("state", "horizon", lot, "tb", "date", *features, "label")
+    o = origins.select("state", "horizon", lot, "tb", "type", "anchor", "origin", "last_train_origin", seed.alias("seed"))
+    keys = ["state", "horizon", "lot"]
+    return rows.groupBy(*keys).cogroup(o.groupBy(*keys)).applyInPandas(fit, schema)
+
+
+def model_seed(state, anchor) -> F.Column:
+    """Seed of a model: a checksum of its state, run type, anchor day and slot."""
+    return F.crc32(F.concat_ws("|", state, "type", anchor, "tb"))
 
 
 def fit_models(
@@ -165,24 +207,30 @@ def fit_models(
 ) -> DataFrame:
     """Fit one model per origin row and score its scoring row, in parallel.
 
-    Supervised rows and origins are co-grouped on (state, horizon, tb), so each
-    supervised row is shuffled once however many anchors use it, and each
-    Python task holds one slot's history (bounded by the length of the
-    series, not the number of series). The expanding training window of every
-    anchor is cut inside the group.
+    The expanding training window of every anchor is cut inside its group. Every
+    origin has a row for each round count; its ``status`` tells why a prediction is missing.
     """
     params = params or BoostParams()
+    if mode == "stump":
+        return _grouped(supervised, origins, features, _stumps(params, features), FIT_SCHEMA)
     rounds_list = sorted(set(rounds_list or [params.rounds]))
-    if mode == "boost" and max(rounds_list) != params.rounds:
-        from dataclasses import replace
+    return _grouped(supervised, origins, features, _boosted(replace(params, rounds=max(rounds_list)), rounds_list, features), FIT_SCHEMA)
 
-        params = replace(params, rounds=max(rounds_list))
-    ship_by_value()
-    keys = ["state", "horizon", "tb"]
-    rows = supervised.select(*keys, "date", *features, "label")
-    o = origins.select(*keys, "type", "anchor", "origin", "last_train_origin")
-    fn = _fit_groups(mode, params, rounds_list, features)
-    return rows.groupBy(*keys).cogroup(o.groupBy(*keys)).applyInPandas(fn, FIT_SCHEMA)
+
+def feature_importance(supervised: DataFrame, origins: DataFrame, params: BoostParams | None = None,
+                       features=FEATURES) -> DataFrame:
+    """How much each feature's splits lower the training error of a state's models.
+
+    ``gain`` adds up, over all splits on a feature, the fall in squared error plus
+    penalty; ``share`` is its part of the state's total, NULL if no tree has a split.
+    """
+    gains = _grouped(supervised, origins, features, _gains(params or BoostParams(), features), GAIN_SCHEMA)
+    sums = gains.groupBy("state", "feature").agg(
+        F.count(F.lit(1)).alias("n_models"), F.sum("n_splits").alias("n_splits"), F.sum("gain").alias("gain"))
+    every = origins.select("state").distinct().select("state", F.explode(F.array(*map(F.lit, features))).alias("feature"))
+    rows = every.join(sums, ["state", "feature"], "left").fillna(0)
+    total = F.sum("gain").over(Window.partitionBy("state"))
+    return rows.withColumn("share", F.when(total > 0, F.col("gain") / total))
 
 
 def forecast_records(

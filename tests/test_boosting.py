@@ -78,4 +78,4 @@ def test_grouped_fit_cuts_the_window_per_origin(spark):
     got = {(r.type, r.tb): r for r in fit_models(sup, origins).collect()}
     assert got[("tested", 1)].n_train == 13 and got[("live", 1)].n_train == 16
     assert got[("tested", 1)].prediction is not None
-    assert ("live", 2) not in got
+    assert got[("live", 2)].status == "no data" and got[("live", 2)].prediction is None
