@@ -81,6 +81,11 @@ class RunConfig:
         start = (self.as_of_slot - 1) * self.slot_minutes
         return dt.datetime.combine(self.today, dt.time(start // 60, start % 60))
 
+    @property
+    def run(self) -> str:
+        """The run stamp as stored tables name it."""
+        return self.create_ts.strftime("%Y%m%dT%H%M%S")
+
     @classmethod
     def at(cls, instant: dt.datetime, zone: str = "Asia/Kolkata", **settings) -> "RunConfig":
         """A run at an instant with a time zone, read as local wall-clock time like the tables' times."""

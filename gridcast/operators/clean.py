@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,6 +66,39 @@ def series_quantiles(
     ).select(*keys, F.col("q")[0].alias("q_lo"), F.col("q")[1].alias("q_hi"), "n_buckets")
 
 
+def quantiles_as_of(buckets: DataFrame, days, last_slot: int, slot_minutes: int = 15,
+                    lo: float = 0.0001, hi: float = 0.9999) -> DataFrame:
+    """Exact quantiles of every series' bucket values as each of several days knew them.
+
+    A day knows all buckets before its slot ``last_slot``, with their ``demand``,
+    and that slot's own bucket with its ``early`` value, if there is one. Values are
+    sorted once for each series; a day's quantiles are then found by counting
+    along that order. Same numbers as ``series_quantiles`` of what the day knew.
+    """
+    def at(values: np.ndarray, p: float) -> float:
+        position = (len(values) - 1) * p
+        below, above = math.floor(position), math.ceil(position)
+        if values[below] == values[above]:
+            return float(values[below])
+        return float((above - position) * values[below] + (position - below) * values[above])
+
+    def quantiles(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("demand", kind="stable")
+        times, values, out = rows["bucket"].to_numpy(), rows["demand"].to_numpy(), []
+        early = dict(zip(rows["bucket"], rows["early"], strict=True))
+        for day in days:
+            last = pd.Timestamp(day) + pd.Timedelta(minutes=(last_slot - 1) * slot_minutes)
+            known = values[times < np.datetime64(last)]
+            if (value := early.get(last)) is not None and not np.isnan(value):
+                known = np.insert(known, np.searchsorted(known, value), value)
+            if len(known):
+                out.append((rows["state"].iloc[0], day, at(known, lo), at(known, hi)))
+        return pd.DataFrame(out, columns=["state", "run_date", "q_lo", "q_hi"])
+
+    return buckets.select("state", "bucket", "demand", "early").groupBy("state").applyInPandas(
+        quantiles, "state string, run_date date, q_lo double, q_hi double")
+
+
 def approx_series_quantiles(
     buckets: DataFrame, keys=("state",), lo: float = 0.0001, hi: float = 0.9999,
     value: str = "demand", accuracy: int = 100_000,

@@ -1,18 +1,14 @@
-"""Model evaluation jobs: baselines, round sweeps, what-if weather, backfills."""
+"""Model evaluation jobs: baselines, round sweeps, what-if weather."""
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast import schemas
 from gridcast.config import RunConfig
 from gridcast.functions import date_at_slot
 from gridcast.plans import forecast
-from gridcast.plans.run import ForecastPlan, run_forecast
+from gridcast.plans.run import ForecastPlan
 from gridcast.sources.readers import Inputs
 
 
@@ -97,54 +93,3 @@ def temperature_scenario(inputs: Inputs, cfg: RunConfig, delta: float = 2.0) ->
         "state", "time_block", "datetime", "base_demand", "scenario_demand",
         (F.col("scenario_demand") - F.col("base_demand")).alias("difference"),
     )
-
-
-def as_of_inputs(inputs: Inputs, as_of: dt.datetime) -> Inputs:
-    """What existed at ``as_of``: readings up to it and observations dated up to its day."""
-    cut = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    day = F.lit(as_of.date().isoformat()).cast("date")
-    return Inputs(
-        inputs.registry,
-        inputs.northern.filter(F.col("site_time") <= cut),
-        inputs.western.filter(F.col("site_time") <= cut),
-        inputs.observed.filter(F.col("date") <= day),
-        inputs.forecast,
-    )
-
-
-def backfill(inputs: Inputs, cfg: RunConfig, out_dir: str, first: dt.date, last: dt.date,
-             run_time: dt.time = dt.time(14, 7)) -> DataFrame:
-    """Rerun the daily job for every run day of a range, as of that day.
-
-    Each day is one forecast run writing its own partitions; a day whose
-    output is already complete is skipped, so a restart after a stop resumes
-    from the first unfinished day. The loop runs over run days (parameters),
-    never over data.
-    """
-    spark = inputs.spark
-    table = os.path.join(out_dir, "backfill")
-    day = first
-    while day <= last:
-        done = os.path.join(out_dir, "done", day.isoformat())
-        if not _exists(spark, done):
-            as_of = dt.datetime.combine(day, run_time)
-            run_cfg = cfg.with_(as_of=as_of)
-            rows = run_forecast(as_of_inputs(inputs, as_of), run_cfg, os.path.join(out_dir, "runs"))
-            (rows.withColumn("run_date", F.lit(day.isoformat()).cast("date"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("run_date").parquet(table))
-            spark.createDataFrame([(day.isoformat(),)], "day string").write.mode("overwrite").parquet(done)
-        day += dt.timedelta(days=1)
-    cols = ["run_date"] + schemas.RUN_FORECASTS.fieldNames()
-    return spark.read.parquet(table).select(*cols)
-
-
-def _exists(spark, path: str) -> bool:
-    """Whether a completion marker table was written."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        spark.read.schema("day string").parquet(path).limit(1).count()
-        return True
-    except AnalysisException:
-        return False

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,10 +11,12 @@ from pyspark.sql import functions as F
 
 from gridcast import schemas
 from gridcast.config import BoostParams, RunConfig
+from gridcast.functions import date_literal, ts_literal
 from gridcast.plans import features, forecast, weather
 from gridcast.plans.demand import DemandPlan
 from gridcast.sources.readers import Inputs
-from gridcast.sources.sinks import cut_lineage, read_run, write_run_partitions
+from gridcast.sources.run_store import RunStore
+from gridcast.sources.sinks import cut_lineage
 
 
 @dataclass
@@ -85,20 +86,47 @@ class ForecastPlan:
 
 
 def run_forecast(inputs: Inputs, cfg: RunConfig, out_dir: str) -> DataFrame:
-    """The daily job: backtest and live forecasts plus backtest accuracy.
+    """The daily job: backtest and live forecasts, backtest accuracy and the state of every model.
 
-    Writes forecast rows to ``out_dir/forecasts`` and accuracy rows to
-    ``out_dir/accuracy``, both partitioned by run stamp. A rerun for the same
-    as-of replaces that run's partitions, so a restart after a stop leaves
-    each run exactly once. Returns the run's forecast rows as written.
+    Adds to the tables ``forecasts``, ``accuracy`` and ``models`` of the run store
+    in ``out_dir``, in one commit. A rerun for the same as-of replaces its states'
+    rows. Returns the run's forecast rows as stored.
     """
-    plan = ForecastPlan(inputs, cfg)
-    rows = cut_lineage(plan.forecast_rows)
-    fc_path = os.path.join(out_dir, "forecasts")
-    acc_path = os.path.join(out_dir, "accuracy")
-    write_run_partitions(rows, fc_path)
-    write_run_partitions(forecast.daily_accuracy(rows), acc_path)
-    return read_run(inputs.spark, fc_path, schemas.RUN_FORECASTS, cfg.create_ts)
+    plan, store = ForecastPlan(inputs, cfg), RunStore(inputs.spark, out_dir)
+    origins = plan.origins()
+    fitted = cut_lineage(plan.predictions(origins))
+    rows = cut_lineage(plan.records(origins, fitted))
+    models = fitted.select("state", "type", "tb", "horizon", "n_train", "status").withColumn("createTS", ts_literal(cfg.create_ts))
+    store.commit({"forecasts": rows, "accuracy": forecast.daily_accuracy(rows), "models": models})
+    return store.read("forecasts", schemas.RUN_FORECASTS, {cfg.run})
+
+
+def as_of_inputs(inputs: Inputs, as_of: dt.datetime) -> Inputs:
+    """What existed at ``as_of``: readings up to it and observations dated up to its day."""
+    return Inputs(
+        inputs.registry,
+        inputs.northern.filter(F.col("site_time") <= ts_literal(as_of)),
+        inputs.western.filter(F.col("site_time") <= ts_literal(as_of)),
+        inputs.observed.filter(F.col("date") <= date_literal(as_of.date())),
+        inputs.forecast,
+    )
+
+
+def scheduled_runs(inputs: Inputs, forecasts: DataFrame, accuracy: DataFrame, instants, out_dir: str,
+                   zone: str = "Asia/Kolkata") -> RunStore:
+    """Start the daily job at each instant (with a time zone), on tables that last from start to start.
+
+    A new store begins with the rows of earlier runs in ``forecasts`` and
+    ``accuracy``. Every run takes its day and slot from its own instant in local
+    time and sees only what existed then.
+    """
+    store = RunStore(inputs.spark, out_dir)
+    if not store.entries()[0]:
+        store.commit({"forecasts": forecasts, "accuracy": accuracy})
+    for instant in instants:
+        cfg = RunConfig.at(instant, zone)
+        run_forecast(as_of_inputs(inputs, cfg.as_of), cfg, out_dir)
+    return store
 
 
 def rolling_backtest(inputs: Inputs, cfg: RunConfig, first: dt.date | None = None,

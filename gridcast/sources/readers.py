@@ -90,3 +90,7 @@ def load_inputs(spark: SparkSession, base: str) -> Inputs:
 
 def load_stored_forecasts(spark: SparkSession, base: str) -> DataFrame:
     return read_forecasts(spark, table_path(base, "stored_forecasts"))
+
+
+def load_stored_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    return _read(spark, schemas.ACCURACY, table_path(base, "stored_accuracy"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 import uuid
@@ -56,7 +55,7 @@ def run_id(create_ts) -> F.Column:
     return F.date_format(create_ts, RUN_FORMAT)
 
 
-def _written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The table stored at ``path``, or None before its first write."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -74,7 +73,7 @@ def write_run_partitions(df: DataFrame, path: str, run_col: str = "createTS", ke
     rest, and writing the same rows again never duplicates them.
     """
     rows = df.withColumn("run", run_id(F.col(run_col)))
-    stored = _written(df.sparkSession, path, rows.schema)
+    stored = read_written(df.sparkSession, path, rows.schema)
     if stored is not None:
         new = rows.select(F.col("run").alias("new_run"), F.col(key).alias("new_key")).distinct()
         same_run = F.col("run").eqNullSafe(F.col("new_run"))
@@ -95,12 +94,6 @@ def read_run_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(full).parquet(path)
 
 
-def read_run(spark: SparkSession, path: str, schema: T.StructType, create_ts: dt.datetime) -> DataFrame:
-    """Rows of one run, read through partition pruning."""
-    rid = create_ts.strftime("%Y%m%dT%H%M%S")
-    return read_run_table(spark, path, schema).filter(F.col("run") == rid).drop("run")
-
-
 def write_partitioned(df: DataFrame, path: str, partition_cols) -> None:
     """Replace the partitions present in ``df``; a rerun gives the same table."""
     (
