@@ -13,17 +13,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast import schemas
 from gridcast.config import WEATHER_COLUMNS, RunConfig
 from gridcast.functions import abs_error, pct_error, round3, ts_literal
 from gridcast.operators import clean, grid, routing
 from gridcast.plans import analytics, audit, experiments, features, forecast, history, landing, weather
+from gridcast.plans.backfill import backfill
 from gridcast.plans.demand import DemandPlan
-from gridcast.plans.run import ForecastPlan, run_forecast
+from gridcast.plans.run import ForecastPlan, run_forecast, scheduled_runs
 from gridcast.plans.run import rolling_backtest as rolling_backtest_plan
-from gridcast.sources.readers import load_inputs, load_stored_forecasts
+from gridcast.sources.readers import load_inputs, load_stored_accuracy, load_stored_forecasts
 from gridcast.sources.sinks import new_job_dir
 
 CFG = RunConfig()
+BACKFILL_DAYS = dt.date(2024, 5, 16), dt.date(2024, 5, 29)
+STARTS = [dt.datetime(2024, 5, 29, 18, minute, tzinfo=dt.timezone.utc) for minute in (20, 35)]
 
 
 def _demand(spark, base, cfg=CFG) -> DemandPlan:
@@ -291,17 +295,23 @@ def grouped_stump(spark: SparkSession, base: str) -> DataFrame:
     """One shrunken stump on the weekly lag per per-slot model, scored on its row."""
     p = _plan(spark, base)
     fit = p.predictions(p.origins(), mode="stump", features=("demand_week",))
-    return fit.select("state", "type", "tb", "threshold", "base", "prediction")
+    return fit.filter("status <> 'no data'").select("state", "type", "tb", "threshold", "base", "prediction")
 
 
 def grouped_forecast(spark: SparkSession, base: str) -> DataFrame:
     """One boosted-tree model per state, run type and slot, scored on its target slot."""
     p = _plan(spark, base)
-    return p.predictions(p.origins()).select(
+    return p.predictions(p.origins()).filter("status <> 'no data'").select(
         "state", "type", "tb", "horizon", "n_train", "prediction"
     )
 
 
+def feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    """How much each of the ten model features adds to the forecasts of each state."""
+    p = _plan(spark, base)
+    return forecast.feature_importance(p.stable_supervised, p.origins(), CFG.boost)
+
+
 def forecast_run(spark: SparkSession, base: str, tables: str | None = None) -> DataFrame:
     """The daily job: backtest and live forecasts written with their accuracy.
 
@@ -351,6 +361,11 @@ def latest_forecast(spark: SparkSession, base: str) -> DataFrame:
     return history.latest_forecast(_stored(spark, base))
 
 
+def forecast_bands(spark: SparkSession, base: str) -> DataFrame:
+    """Newest stored live forecasts with a likely range from earlier backtests."""
+    return history.forecast_bands(_stored(spark, base))
+
+
 def forecast_history_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Stored forecast table with doubly appended runs collapsed, written and read back."""
     from gridcast.sources.sinks import write_partitioned
@@ -432,6 +447,13 @@ def imputation_share(spark: SparkSession, base: str) -> DataFrame:
     return analytics.imputation_share(_demand(spark, base).clean)
 
 
+def weather_gap_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Hours of clean weather per state and day that are observed, forecast, bridged, carried or empty."""
+    d = _demand(spark, base)
+    rows = weather.city_weather(d.series, d.inputs.observed, d.inputs.forecast, CFG)
+    return weather.gap_hours(rows, d.d0, CFG)
+
+
 def hidden_forecast_days(spark: SparkSession, base: str) -> DataFrame:
     """Provider forecasts hidden by a partly observed last day, per state."""
     d = _demand(spark, base)
@@ -572,10 +594,30 @@ def many_models_at_scale(spark: SparkSession, base: str) -> DataFrame:
         "state", "type", "tb", "horizon", "n_train", "prediction", "status")
 
 
+def _backfilled(spark, base, name, tables):
+    return backfill(load_inputs(spark, base), CFG, tables or new_job_dir(spark, name), *BACKFILL_DAYS)
+
+
 def forecast_backfill(spark: SparkSession, base: str, tables: str | None = None) -> DataFrame:
     """The daily job rerun as of each run day from 2024-05-16 to 2024-05-29.
 
     With the same folder ``tables`` as a run that was stopped, it goes on at the first unfinished day.
     """
-    return experiments.backfill(load_inputs(spark, base), CFG, tables or new_job_dir(spark, "forecast_backfill"),
-                                dt.date(2024, 5, 16), dt.date(2024, 5, 29))
+    rows = _backfilled(spark, base, "forecast_backfill", tables).read("forecasts", schemas.RUN_FORECASTS)
+    return rows.select(F.to_date("createTS").alias("run_date"), "*")
+
+
+def backfill_accuracy(spark: SparkSession, base: str, tables: str | None = None) -> DataFrame:
+    """Daily accuracy rows of every run day of the backfill."""
+    return _backfilled(spark, base, "backfill_accuracy", tables).read("accuracy", schemas.ACCURACY)
+
+
+def scheduled_forecast_runs(spark: SparkSession, base: str, tables: str | None = None) -> DataFrame:
+    """The forecast table after runs shortly before and after midnight, local time.
+
+    ``tables`` is the lasting folder of the forecast and accuracy tables.
+    """
+    inputs = load_inputs(spark, base)
+    store = scheduled_runs(inputs, _stored(spark, base), load_stored_accuracy(spark, base), STARTS,
+                           tables or new_job_dir(spark, "scheduled_forecast_runs"))
+    return store.read("forecasts", schemas.FORECASTS)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import insort
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +65,43 @@ def latest_forecast(stored: DataFrame) -> DataFrame:
     )
 
 
+def forecast_bands(stored: DataFrame, probabilities=(0.1, 0.5, 0.9)) -> DataFrame:
+    """Latest live forecasts with a likely range, from how far earlier backtests missed.
+
+    The history of a forecast are backtests of its state and slot that were made
+    no later than it. Its range is the forecast times quantiles of actual to
+    predicted demand in that history; NULL without history or forecast. Rows of a state and slot
+    pass once in the order of their run: backtests join a sorted list, and each
+    forecast reads its quantiles from the list as it is then.
+    """
+    unknown = lambda c: F.col(c).isNull() | F.isnan(c)
+    past = tested(stored).filter(~unknown("demand") & ~unknown("demand_A") & (F.col("demand") > 0)).select(
+        "state", "time_block", "createTS", (F.col("demand_A") / F.col("demand")).alias("ratio"),
+        F.lit(None).cast("timestamp_ntz").alias("datetime"), F.lit(None).cast("double").alias("forecast"))
+    live = latest_forecast(stored).select(
+        "state", "time_block", "createTS", F.lit(None).cast("double").alias("ratio"), "datetime", F.col("demand").alias("forecast"))
+
+    def bands(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, slot in rows.assign(is_live=rows["datetime"].notna()).sort_values(["createTS", "is_live"]).groupby("time_block"):
+            ratios: list[float] = []
+            for row in slot.itertuples(index=False):
+                if not row.is_live:
+                    insort(ratios, row.ratio)
+                    continue
+                limits = [None] * len(probabilities)
+                if ratios and not pd.isna(row.forecast):
+                    at = np.array(probabilities) * (len(ratios) - 1)
+                    below, above = (np.array([ratios[int(i)] for i in f(at)]) for f in (np.floor, np.ceil))
+                    limits = row.forecast * (below + (above - below) * (at % 1))
+                out.append((row.state, row.datetime, row.time_block, row.createTS, row.forecast, len(ratios), *limits))
+        return pd.DataFrame(out, columns=["state", "datetime", "time_block", "createTS", "forecast", "n_history", "low", "middle", "high"])
+
+    return past.unionByName(live).groupBy("state").applyInPandas(
+        bands, "state string, datetime timestamp_ntz, time_block int, createTS timestamp_ntz, forecast double, "
+        "n_history long, low double, middle double, high double")
+
+
 def dedup_runs(stored: DataFrame) -> DataFrame:
     """One row per state, run, type and slot; a run appended twice keeps one copy.
 

@@ -80,7 +80,11 @@ def clean_weather(
     spine: DataFrame, cfg: RunConfig,
 ) -> DataFrame:
     """Gap-filled weather per state on its grid from d0 through two days after as-of."""
-    rows = city_weather(series.join(d0.select("state"), "state"), observed, forecast, cfg)
+    return fill_weather(city_weather(series.join(d0.select("state"), "state"), observed, forecast, cfg), d0, spine, cfg)
+
+
+def fill_weather(rows: DataFrame, d0: DataFrame, spine: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Stitch each state's weather rows from d0 on, place them on its grid and fill the gaps."""
     stitched = stitch_weather(rows, cfg.min_temperature, since=d0)
     aligned = grid.align_to_grid(
         spine.select("state", "datetime", "date", "tb"), stitched, WEATHER_COLUMNS
@@ -106,3 +110,30 @@ def interpolate_observed(observed: DataFrame, slot_minutes: int = 15,
     aligned = grid.align_to_grid(spine, on_grid, WEATHER_COLUMNS, keys=keys)
     filled = fill.interpolate_time(aligned, WEATHER_COLUMNS, keys=keys)
     return filled.select(*keys, "datetime", *WEATHER_COLUMNS)
+
+
+def gap_hours(rows: DataFrame, d0: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Where each hour of a state's clean weather comes from, counted by day.
+
+    ``rows`` are those of ``city_weather``. An hour with a usable row (one that is
+    kept and lies on the grid) is observed or else forecast. Any other lies
+    between usable rows and is bridged by interpolation, comes after the last one
+    and repeats it (carried), or has none before it (empty). Only a state's first and last
+    usable hour matter for that, so no hour looks for its neighbours.
+    """
+    hour = (F.unix_date(F.to_date("instant")) * 24 + F.hour("instant")).alias("hour")
+    usable = stitch_weather(rows, cfg.min_temperature, since=d0).join(d0.select("state", "d0"), "state").filter(
+        (F.to_date("instant") >= F.col("d0")) & (F.minute("instant") % cfg.slot_minutes == 0) & (F.second("instant") == 0))
+    hours = usable.groupBy("state", hour).agg(F.max(F.col("kind") == "observed").alias("observed"))
+    bounds = hours.groupBy("state").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    end = date_literal(cfg.today + dt.timedelta(days=2))
+    grid_hours = d0.filter(F.col("d0") <= end).select("state", F.explode(F.sequence("d0", end)).alias("date")).select(
+        "state", "date", F.explode(F.sequence(F.unix_date("date") * 24, F.unix_date("date") * 24 + 23)).alias("hour"))
+    origin = (
+        F.when(F.col("observed"), "observed").when(~F.col("observed"), "forecast")
+        .when((F.col("hour") > F.col("first")) & (F.col("hour") < F.col("last")), "bridged")
+        .when(F.col("hour") > F.col("last"), "carried").otherwise("empty")
+    )
+    found = grid_hours.join(hours, ["state", "hour"], "left").join(bounds, "state", "left").withColumn("origin", origin)
+    return found.groupBy("state", "date").agg(*[
+        F.count_if(F.col("origin") == name).alias(f"{name}_hours") for name in ("observed", "forecast", "bridged", "carried", "empty")])
