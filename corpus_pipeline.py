@@ -2,10 +2,16 @@
 
 Every stage takes the documents that its predecessor kept, is written as a
 Parquet table in the session's shared folder, and is read again by the next one.
+
+Null texts count as empty, and null sources are one source. Rows with the same or
+no id are documents of their own; of equal rows one stays. Other columns stay as
+they are, whatever their names. Empty tables give empty tables.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,53 +24,65 @@ from gridcast.llm.quality import fit_neighbours, quality_score
 from gridcast.sources.sinks import cut_lineage
 
 
+#: Bits of a row's number that tell apart rows with the same id and text.
+PLACE = (1 << 24) - 1
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the labelled ones most like them call good (score of 0.5 or more)."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     return docs.filter(quality_score(docs, fit_neighbours(docs, labels))(F.col("text")) >= 0.5)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a ``row`` of their own, since ids may repeat or be missing.
+def _with_number(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with a number for each row, since ids may repeat or be missing, and the number's column.
 
-    It comes from a row's file and its place there, so every read of the table
-    gives the same numbers and no numbered copy has to be stored.
+    Its high bits are a hash of id and text, so a stage that keeps the smallest or
+    largest number keeps the same document in every run. Only rows that are equal
+    in both are told apart by their place in the table's files, which lets every
+    read of the table give the same numbers.
     """
-    return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row"))
+    name = next(n for k in count() if (n := f"row_{k}") not in map(str.lower, docs.columns))
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").bitwiseAND(F.lit(PLACE))
+    return docs.select("*", F.xxhash64("doc_id", "text").bitwiseAND(F.lit(~PLACE)).bitwiseOR(place).alias(name)), name
 
 
-def _kept(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+def _kept(rows: DataFrame, number: str, decisions: DataFrame) -> DataFrame:
     """The rows whose decision is to keep them."""
-    return rows.join(decisions.filter("kept").select(F.col("doc_id").alias("row")), "row", "left_semi").drop("row")
+    return rows.join(decisions.filter("kept").select(F.col("doc_id").alias(number)), number, "left_semi").drop(number)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    rows = _numbered(docs)
-    return _kept(rows, exact_duplicates(rows.select(F.col("row").alias("doc_id"), "text")))
+    rows, number = _with_number(docs)
+    return _kept(rows, number, exact_duplicates(rows.select(F.col(number).alias("doc_id"), "text")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 per cent of its 5-word shingles."""
-    rows = _numbered(docs)
-    return _kept(rows, near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")))
+    rows, number = _with_number(docs)
+    return _kept(rows, number, near_duplicates(rows.select(F.col(number).alias("doc_id"), "text")))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    rows = _numbered(docs)
-    hits = benchmark_hits(rows.select(F.col("row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
-    return rows.join(hits.select(F.col("doc_id").alias("row")), "row", "left_anti").drop("row")
+    rows, number = _with_number(docs)
+    hits = benchmark_hits(rows.select(F.col(number).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return rows.join(hits.select(F.col("doc_id").alias(number)), number, "left_anti").drop(number)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of the training mix, once for each time they are taken, with their source's sizes."""
-    rows = _numbered(docs)
-    named = rows.select(F.col("row").alias("doc_id"), "text", "source", F.col("doc_id").alias("own_id"))
-    taken = mix_sources(named, draw="own_id").filter("copies > 0")
+    """Documents of the training mix, once for each time they are taken, with their source's sizes.
+
+    The columns ``size``, ``source_size``, ``target`` and ``copy`` are added, or replaced.
+    """
+    rows, number = _with_number(docs)
+    named = rows.select(F.col(number).alias("doc_id"), "text", "source", F.col("doc_id").alias("own_id"))
+    taken = mix_sources(named, draw="own_id").filter("copies > 0").select(
+        F.col("doc_id").alias(number), F.col("copies").alias(f"{number}_copies"), "size", "source_size", "target")
     return (
-        rows.join(taken.select(F.col("doc_id").alias("row"), "copies", "size", "source_size", "target"), "row")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("row", "copies")
+        rows.drop("size", "source_size", "target", "copy").join(taken, number)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), f"{number}_copies"))).drop(number, f"{number}_copies")
     )
 
 

@@ -24,6 +24,8 @@ MANTISSA_BITS = 10
 MARGIN = 5.0
 #: 64-bit words of the bit map of a member's differences; a power of two.
 MAP_WORDS = 8
+#: Members that may share a difference and still be compared with each other; more form a group of their own.
+FEW = 16
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -164,73 +166,104 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return cut_lineage(_with_sets(pairs, sets).filter(linked("set_a", "set_b")).select("a", "b"))
 
 
-def least_shared(different: int, size: int, head_size: int, percent: int) -> int:
-    """Differences from a common head that a set must share with a set to which it may be newly linked.
+def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """In which shingles the members of undecided groups differ from their head: ``a, b, component, size, shingles``."""
 
-    Sets x and y are linked if they differ in at most ``c (|x| + |y|)``
-    shingles, so they share at least ``(dx + dy - c (|x| + |y|)) / 2`` of their
-    differences from the head. One of them isn't linked to the head, or both
-    would be in its component; that bounds the number from what one set knows.
-    """
-    c = (100 - percent) / (100 + percent)
-    beyond = different - c * (size + head_size)
-    if beyond > 1e-9:  # not linked to the head itself
-        return max(int(np.ceil(beyond / (1 + c) - 1e-9)), 1)
-    return max(int(np.floor((different + c * (head_size - size)) / 2 - 1e-9)) + 1, 1)
-
-
-def _differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """In which shingles the members of undecided groups differ from their head."""
-
-    @F.arrow_udf("struct<size: long, least: long, shingles: array<long>>")
+    @F.arrow_udf("struct<size: long, shingles: array<long>>")
     def compared(a: pa.Array, b: pa.Array) -> pa.Array:
-        sizes, least, found = [], [], []
+        sizes, found = [], []
         for x, y in zip(a, b, strict=True):
             x, y = np.frombuffer(x.as_buffer(), _U), np.frombuffer(y.as_buffer(), _U)
             found.append(np.setxor1d(x, y, assume_unique=True).view(np.int64))
             sizes.append(len(y))
-            least.append(least_shared(len(found[-1]), len(y), len(x), percent))
-        return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(least, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
-            ["size", "least", "shingles"])
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["size", "shingles"])
 
     pairs = members.filter("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"), "component")
     return cut_lineage(_with_sets(pairs.distinct(), sets).select(
         "a", "b", "component", compared("set_a", "set_b").alias("d")).select("a", "b", "component", "d.*"))
 
 
+def _recentred(differences: DataFrame) -> DataFrame:
+    """The same members with their differences from the shingles that most of their group hold.
+
+    What over half of a group's members differ in changes sides. So at most half
+    of them share any difference that is left.
+    """
+    members = differences.groupBy("a").agg(F.count(F.lit(1)).alias("members"))
+    often = differences.select("a", F.explode("shingles").alias("shingle")).groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("n"))
+    sides = often.join(members, "a").filter(2 * F.col("n") > F.col("members")).groupBy("a").agg(F.collect_list("shingle").alias("sides"))
+    changed = F.array_union(F.array_except("shingles", "sides"), F.array_except("sides", "shingles"))
+    return differences.join(sides, "a", "left").withColumn(
+        "shingles", F.when(F.col("sides").isNull(), F.col("shingles")).otherwise(changed)).drop("sides")
+
+
 def _links_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between components that share a group.
 
-    Members meet where they share one of their rarest differences from the
-    group's head, as many as a link can't do without. Each member carries a bit
-    map of its differences: a bit that only one of two members has set stands
-    for a difference they don't share. Pairs that this doesn't rule out are
-    compared in full.
+    Sets x and y with dx and dy differences from a common centre differ in dx +
+    dy shingles, less two for each difference that they share. ``over`` says by how
+    much a set's differences pass its part of what a link allows. If two sets
+    aren't over it together, they are linked; then both are linked to the set
+    that is least over it, and one link to this one is enough. Any other two
+    linked sets share differences, and meet where they share one of their rarest.
+
+    Where few members share a difference, they are compared. Where many do, they
+    form a group of their own with its own centre. It has at most half the
+    members, so groups soon are small. Pairs thus grow in step with the members.
     """
-    differences = _differences(members, sets, percent)
-    single = differences.select("a", "b", F.explode("shingles").alias("shingle"))
+    differences, candidates = _differences(members, sets), []
+    while not differences.isEmpty():
+        over = (100 + percent) * F.size("shingles") - (100 - percent) * F.col("size")
+        table = cut_lineage(_recentred(differences).withColumn("over", over))
+        best = table.groupBy("a").agg(F.min(F.struct("over", "b", "component")).alias("best"))
+        proven = F.col("over") + F.col("best.over") <= 0
+        table = table.join(best, "a").withColumn("proven", proven)
+        candidates.append(table.filter("proven and component <> best.component").select(F.col("best.b").alias("a"), "b"))
+        table = table.select(
+            "a", "b", "size", "over", "shingles", F.when(F.col("proven"), F.col("best.component")).otherwise(F.col("component")).alias("component"),
+            F.greatest(F.lit(1), F.ceil((F.col("over") + F.col("best.over")) / (2 * (100 + percent)) - 1e-9)).cast("int").alias("least"))
+        placed = _placed(table)
+        candidates.append(_compared(placed.filter(F.col("sharing") <= FEW), percent))
+        many = placed.filter(F.col("sharing") > FEW).select("a", "b", "shingle")
+        differences = cut_lineage(many.join(table, ["a", "b"]).select(
+            F.xxhash64("a", "shingle").alias("a"), "b", "component", "size", "shingles"))
+    found = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+    for pairs in candidates:
+        found = found.union(pairs)
+    return _verified(found.distinct(), sets, percent)
+
+
+def _placed(table: DataFrame) -> DataFrame:
+    """Members at each of their rarest shared differences, as many as a link can't do without.
+
+    Each carries a bit map of its shared differences. Differences that only members
+    of one component share are left out; ``sharing`` is how many members meet.
+    """
+    single = table.select("a", "b", F.explode("shingles").alias("shingle"))
     common = single.groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = single.join(common, ["a", "shingle"]).groupBy("a", "b").agg(
         F.sort_array(F.collect_list(F.struct("n", "shingle"))).getField("shingle").alias("shared"),
         *[F.bit_or(F.when(F.expr(f"(shingle >> 6 & {MAP_WORDS - 1}) = {k}"), F.expr("shiftleft(1L, int(shingle & 63))"))
                    .otherwise(F.lit(0).cast("long"))).alias(f"map_{k}") for k in range(MAP_WORDS)])
-    able = cut_lineage(
-        differences.withColumn("different", F.size("shingles")).drop("shingles").join(shared, ["a", "b"])
-        .filter(F.size("shared") >= F.col("least")))
+    able = cut_lineage(table.drop("shingles").join(shared, ["a", "b"]).filter(F.size("shared") >= F.col("least")))
     placed = able.withColumn("n", F.size("shared")).withColumn(
-        "shingle", F.explode(F.expr("slice(shared, 1, int(size(shared) - least + 1))"))).drop("shared", "least")
-    mixed = placed.groupBy("a", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = cut_lineage(placed.join(mixed.filter("low <> high").select("a", "shingle"), ["a", "shingle"]))
-    both = F.col("x.size") + F.col("y.size")
+        "shingle", F.explode(F.expr("slice(shared, 1, size(shared) - least + 1)"))).drop("shared", "least")
+    mixed = placed.groupBy("a", "shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("sharing"))
+    return cut_lineage(placed.join(mixed.filter("low <> high").select("a", "shingle", "sharing"), ["a", "shingle"]))
+
+
+def _compared(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs that meet and whose bit maps don't rule out a link.
+
+    A bit that only one of two members has set stands for a difference they don't share.
+    """
     alone = lambda x, y: sum(F.bit_count(F.expr(f"{x}.map_{k} & ~{y}.map_{k}")) for k in range(MAP_WORDS))
     most = F.least(F.col("x.n") - alone("x", "y"), F.col("y.n") - alone("y", "x"))
-    apart = F.col("x.different") + F.col("y.different") - 2 * most
-    pairs = cut_lineage(placed.alias("x").join(placed.alias("y"), (
-        F.col("x.a") == F.col("y.a")) & (F.col("x.shingle") == F.col("y.shingle"))
-        & (F.col("x.component") < F.col("y.component")) & (100 * (both - apart) >= percent * (both + apart))
+    return cut_lineage(placed.alias("x").join(placed.alias("y"), (
+        F.col("x.a") == F.col("y.a")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
+        & (F.col("x.over") + F.col("y.over") <= 2 * (100 + percent) * most)
     ).select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct())
-    return _verified(pairs, sets, percent)
 
 
 def _undecided(members: DataFrame) -> DataFrame:

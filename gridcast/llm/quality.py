@@ -121,8 +121,11 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, sample: int = 6000, rank:
     weights = np.zeros((found.num_rows, TERMS), np.float32)
     for row, terms, counts in zip(weights, found.column("terms"), found.column("counts"), strict=True):
         row[np.frombuffer(terms.as_buffer(), np.int32)] = np.frombuffer(counts.as_buffer(), np.int32)
-    idf = np.log((1 + len(weights)) / (1 + (weights > 0).sum(axis=0))).astype(np.float32)
-    weights = _unit(np.log1p(weights) * idf)
+    idf = np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0))).astype(np.float32)
+    # In place, as this is the largest array of the job's own process.
+    np.log1p(weights, out=weights)
+    weights *= idf
+    weights /= np.maximum(np.sqrt(np.einsum("ij,ij->i", weights, weights)), 1e-9)[:, None]
     axes = _axes(weights, rank) if len(weights) else np.zeros((TERMS, 1), np.float32)
     return Neighbours(idf, axes, _unit(weights @ axes).T.copy(), found.column("label").to_numpy(), votes)
 

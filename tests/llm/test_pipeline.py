@@ -35,4 +35,19 @@ def test_stages_take_effect(spark, tmp_path):
     assert len(kept[1] - kept[2]) == 1 and kept[1] - kept[2] < {70, 71}
     assert kept[2] - kept[3] == {80}
     assert kept[4] <= kept[3]
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == docs.count()
+    again = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, docs.collect()), key=str)
+
+
+def test_odd_rows_and_columns(spark, tmp_path):
+    text = " ".join(sentence(random.Random(3), 60))
+    rows = [(1, text, "a", 1, 1, "x"), (1, text, "a", 1, 1, "x"), (None, text + " more", "a", 2, 2, "x"), (None, None, None, 3, 3, None), (2, "", None, 4, 4, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row long, row_0 long, size string")
+    for folder, some in ((tmp_path / "odd", docs), (tmp_path / "empty", docs.limit(0))):
+        some.write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+        spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    left = corpus_pipeline.run(spark, str(tmp_path / "odd")).collect()
+    # Of the three copies one stays; texts without words have no size, so the mix may take them or not.
+    assert len({r.row for r in left if r.text}) == 1
+    assert corpus_pipeline.run(spark, str(tmp_path / "empty")).collect() == []
