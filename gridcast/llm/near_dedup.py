@@ -25,7 +25,7 @@ MARGIN = 5.0
 #: 64-bit words of the bit map of a member's differences; a power of two.
 MAP_WORDS = 8
 #: Members that may share a difference and still be compared with each other; more form a group of their own.
-FEW = 16
+FEW = 256
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -167,7 +167,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """In which shingles the members of undecided groups differ from their head: ``a, b, component, size, shingles``."""
+    """In which shingles the members of undecided groups differ from their head.
+
+    ``a, b, component, size, shingles, own``: ``own`` counts further differences that no other member shares.
+    """
 
     @F.arrow_udf("struct<size: long, shingles: array<long>>")
     def compared(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -180,7 +183,7 @@ def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
 
     pairs = members.filter("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"), "component")
     return cut_lineage(_with_sets(pairs.distinct(), sets).select(
-        "a", "b", "component", compared("set_a", "set_b").alias("d")).select("a", "b", "component", "d.*"))
+        "a", "b", "component", compared("set_a", "set_b").alias("d")).select("a", "b", "component", "d.*", F.lit(0).alias("own")))
 
 
 def _recentred(differences: DataFrame) -> DataFrame:
@@ -213,31 +216,32 @@ def _links_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     """
     differences, candidates = _differences(members, sets), []
     while not differences.isEmpty():
-        over = (100 + percent) * F.size("shingles") - (100 - percent) * F.col("size")
+        over = (100 + percent) * (F.size("shingles") + F.col("own")) - (100 - percent) * F.col("size")
         table = cut_lineage(_recentred(differences).withColumn("over", over))
         best = table.groupBy("a").agg(F.min(F.struct("over", "b", "component")).alias("best"))
         proven = F.col("over") + F.col("best.over") <= 0
         table = table.join(best, "a").withColumn("proven", proven)
         candidates.append(table.filter("proven and component <> best.component").select(F.col("best.b").alias("a"), "b"))
         table = table.select(
-            "a", "b", "size", "over", "shingles", F.when(F.col("proven"), F.col("best.component")).otherwise(F.col("component")).alias("component"),
+            "a", "b", "size", "over", "own", "shingles", F.when(F.col("proven"), F.col("best.component")).otherwise(F.col("component")).alias("component"),
             F.greatest(F.lit(1), F.ceil((F.col("over") + F.col("best.over")) / (2 * (100 + percent)) - 1e-9)).cast("int").alias("least"))
-        placed = _placed(table)
+        able, placed = _placed(table)
         candidates.append(_compared(placed.filter(F.col("sharing") <= FEW), percent))
         many = placed.filter(F.col("sharing") > FEW).select("a", "b", "shingle")
-        differences = cut_lineage(many.join(table, ["a", "b"]).select(
-            F.xxhash64("a", "shingle").alias("a"), "b", "component", "size", "shingles"))
+        differences = cut_lineage(many.join(able.select("a", "b", "component", "size", "own", "shared"), ["a", "b"]).select(
+            F.xxhash64("a", "shingle").alias("a"), "b", "component", "size", F.col("shared").alias("shingles"), "own"))
     found = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
     for pairs in candidates:
         found = found.union(pairs)
     return _verified(found.distinct(), sets, percent)
 
 
-def _placed(table: DataFrame) -> DataFrame:
+def _placed(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Members at each of their rarest shared differences, as many as a link can't do without.
 
     Each carries a bit map of its shared differences. Differences that only members
     of one component share are left out; ``sharing`` is how many members meet.
+    The first table has a row for each member, with all its shared differences.
     """
     single = table.select("a", "b", F.explode("shingles").alias("shingle"))
     common = single.groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -245,12 +249,13 @@ def _placed(table: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("n", "shingle"))).getField("shingle").alias("shared"),
         *[F.bit_or(F.when(F.expr(f"(shingle >> 6 & {MAP_WORDS - 1}) = {k}"), F.expr("shiftleft(1L, int(shingle & 63))"))
                    .otherwise(F.lit(0).cast("long"))).alias(f"map_{k}") for k in range(MAP_WORDS)])
-    able = cut_lineage(table.drop("shingles").join(shared, ["a", "b"]).filter(F.size("shared") >= F.col("least")))
+    able = cut_lineage(table.join(shared, ["a", "b"]).filter(F.size("shared") >= F.col("least")).withColumn(
+        "own", F.col("own") + F.size("shingles") - F.size("shared")).drop("shingles"))
     placed = able.withColumn("n", F.size("shared")).withColumn(
         "shingle", F.explode(F.expr("slice(shared, 1, size(shared) - least + 1)"))).drop("shared", "least")
     mixed = placed.groupBy("a", "shingle").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("sharing"))
-    return cut_lineage(placed.join(mixed.filter("low <> high").select("a", "shingle", "sharing"), ["a", "shingle"]))
+    return able, cut_lineage(placed.join(mixed.filter("low <> high").select("a", "shingle", "sharing"), ["a", "shingle"]))
 
 
 def _compared(placed: DataFrame, percent: int) -> DataFrame:

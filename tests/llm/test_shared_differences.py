@@ -14,12 +14,13 @@ def linked(a, b, percent=80):
     return 100 * len(a & b) >= percent * len(a | b)
 
 
-def compare(spark, monkeypatch, sets):
+def compare(spark, monkeypatch, sets, few=near_dedup.FEW):
     """Links found across components for one group with every set a component of its own, and the pairs compared."""
     head, pairs = min(sets), []
     members = spark.createDataFrame([(7, i, i, head) for i in sets], "key long, doc_id long, component long, head long")
     stored = spark.createDataFrame([(i, np.array(sorted(s), np.int64).tobytes()) for i, s in sets.items()], "doc_id long, shingles binary")
     verified = near_dedup._verified
+    monkeypatch.setattr(near_dedup, "FEW", few)
     monkeypatch.setattr(near_dedup, "_verified", lambda p, *rest: pairs.append(p.count()) or verified(p, *rest))
     found = near_dedup._links_across(members, stored, 80).collect()
     monkeypatch.undo()
@@ -35,15 +36,15 @@ def groups(ids, links):
     return least
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_no_link_is_lost(spark, monkeypatch, seed):
+@pytest.mark.parametrize(("seed", "few"), [(0, 256), (1, 16), (2, 4)])
+def test_no_link_is_lost(spark, monkeypatch, seed, few):
     """Members of a template with common variants, near the threshold on both sides."""
     rng, sets = random.Random(seed), {}
     for i in range(150):
         base = set(range(60)) - set(rng.sample(range(60), rng.randint(0, 4)))
         base |= {100 * k + rng.randint(0, 2) for k in range(1, 6)}
         sets[i] = base | {rng.randint(10_000, 10_000 + rng.choice([20, 10**9])) for _ in range(rng.randint(0, 9))}
-    found, _ = compare(spark, monkeypatch, sets)
+    found, _ = compare(spark, monkeypatch, sets, few)
     links = [(a, b) for a in sets for b in sets if 0 < a < b and linked(sets[a], sets[b])]
     assert all(linked(sets[a], sets[b]) for a, b in found)
     others = [i for i in sets if i]
