@@ -31,9 +31,9 @@ from gridcast.llm.token_counts import byte_letters
 from gridcast.sources.sinks import cut_lineage
 
 #: Bytes of text whose links are found at once, and whose id pairs are numbered together.
-BLOCK_BYTES, LOT_BYTES = 1 << 19, 1 << 23
+BLOCK_BYTES, LOT_BYTES = 1 << 17, 1 << 22
 #: Words, and their characters, that a worker remembers; it starts anew beyond them, which changes no result.
-CACHE, CACHE_CHARS = 400_000, 1 << 24
+CACHE, CACHE_CHARS = 200_000, 1 << 22
 #: What sentencepiece writes for a space.
 SPACE = "▁"
 #: A space that parts two words, and one that str.split would wrongly take for such.
