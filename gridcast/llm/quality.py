@@ -84,14 +84,33 @@ class Neighbours:
         return ((weights * self.labels[near]).sum(axis=1) + 1e-3 * mean) / (weights.sum(axis=1) + 1e-3)
 
 
-def _axes(weights: np.ndarray, rank: int) -> np.ndarray:
-    """Leading right singular vectors by subspace iteration from a random start."""
-    rank = min(rank, *weights.shape)
-    basis = np.random.default_rng(7).standard_normal((weights.shape[1], rank + 8)).astype(np.float32)
-    for _ in range(6):
-        basis = np.linalg.qr(weights.T @ (weights @ basis))[0]
-    _, _, turn = np.linalg.svd(weights @ basis, full_matrices=False)
-    return basis @ turn[:rank].T
+class _Weights:
+    """Term weights of the labelled texts. Only a block of rows is ever spelled out, which keeps the driver small."""
+
+    def __init__(self, terms: list[np.ndarray], counts: list[np.ndarray]):
+        self.terms, self.counts = terms, counts
+        used = np.bincount(np.concatenate([np.zeros(0, np.int32), *terms]), minlength=TERMS)
+        self.idf = np.log((1 + len(terms)) / (1 + used)).astype(np.float32)
+
+    def blocks(self) -> Iterator[tuple[slice, np.ndarray]]:
+        for a in range(0, len(self.terms), ROWS):
+            rows = slice(a, min(a + ROWS, len(self.terms)))
+            block = np.zeros((rows.stop - a, TERMS), np.float32)
+            for row, terms, counts in zip(block, self.terms[rows], self.counts[rows], strict=True):
+                row[terms] = np.log1p(counts, dtype=np.float32) * self.idf[terms]
+            yield rows, _unit(block)
+
+    def times(self, matrix: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.zeros((0, matrix.shape[1]), np.float32), *(block @ matrix for _, block in self.blocks())])
+
+    def axes(self, rank: int) -> np.ndarray:
+        """Leading right singular vectors by subspace iteration from a random start."""
+        rank = min(rank, len(self.terms), TERMS)
+        basis = np.random.default_rng(7).standard_normal((TERMS, rank + 8)).astype(np.float32)
+        for _ in range(6):
+            basis = np.linalg.qr(sum(block.T @ (block @ basis) for _, block in self.blocks()))[0]
+        _, _, turn = np.linalg.svd(self.times(basis), full_matrices=False)
+        return basis @ turn[:rank].T
 
 
 def fit_neighbours(docs: DataFrame, labels: DataFrame, sample: int = 6000, rank: int = 32,
@@ -118,16 +137,10 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, sample: int = 6000, rank:
 
     found = id_and_text(docs).join(F.broadcast(known), "doc_id").mapInArrow(
         count, "label double, terms binary, counts binary").toArrow()
-    weights = np.zeros((found.num_rows, TERMS), np.float32)
-    for row, terms, counts in zip(weights, found.column("terms"), found.column("counts"), strict=True):
-        row[np.frombuffer(terms.as_buffer(), np.int32)] = np.frombuffer(counts.as_buffer(), np.int32)
-    idf = np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0))).astype(np.float32)
-    # In place, as this is the largest array of the job's own process.
-    np.log1p(weights, out=weights)
-    weights *= idf
-    weights /= np.maximum(np.sqrt(np.einsum("ij,ij->i", weights, weights)), 1e-9)[:, None]
-    axes = _axes(weights, rank) if len(weights) else np.zeros((TERMS, 1), np.float32)
-    return Neighbours(idf, axes, _unit(weights @ axes).T.copy(), found.column("label").to_numpy(), votes)
+    numbers = lambda name: [np.frombuffer(row.as_buffer(), np.int32) for row in found.column(name)]
+    weights = _Weights(numbers("terms"), numbers("counts"))
+    axes = weights.axes(rank) if found.num_rows else np.zeros((TERMS, 1), np.float32)
+    return Neighbours(weights.idf, axes, _unit(weights.times(axes)).T.copy(), found.column("label").to_numpy(), votes)
 
 
 def quality_score(docs: DataFrame, model: Neighbours) -> Callable[[Column], Column]:
