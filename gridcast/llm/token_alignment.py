@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 from typing import NamedTuple
@@ -84,8 +85,19 @@ class Vocabulary(NamedTuple):
         return self.data[ranges(self.starts[ids], self.sizes[ids])]
 
 
+def _flat(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in one array, and how many each list has."""
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter(chain.from_iterable(found), np.int64, sizes.sum()), sizes
+
+
+def _open_end(word: str) -> bool:
+    """Whether white space after the word could change how the word is read."""
+    return not word or word[-1].isspace()
+
+
 def byte_tokenizer(spec: str):
-    """A function from texts to token ids, and the vocabulary, of a byte-level BPE tokenizer's JSON."""
+    """A function from words to token ids and each word's number of them, and the vocabulary, of a byte-level BPE tokenizer's JSON."""
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(spec)
@@ -95,8 +107,25 @@ def byte_tokenizer(spec: str):
     spelled = [b""] * (max(vocab.values()) + 1)
     for entry, i in vocab.items():
         spelled[i] = bytes(byte[x] for x in entry)
-    encode = lambda texts: [t.ids for t in library.encode_batch([f" {t}" for t in texts], add_special_tokens=False)]
-    return encode, Vocabulary.of(spelled)
+    vocabulary = Vocabulary.of(spelled)
+
+    def read(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return _flat([t.ids for t in library.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # No token reaches from a visible character into the next space, so such words are read as one text.
+        whole = [f" {word}" for word in words]
+        cut = next((k for k, word in enumerate(words) if _open_end(word)), len(words))
+        text = "".join(whole[:cut])
+        (ids, _), (more, sizes) = read([text]), read(whole[cut:])
+        ends = np.cumsum(vocabulary.sizes[ids])
+        words_end = np.cumsum(np.fromiter(map(len, map(str.encode, whole[:cut])), np.int64, cut))
+        last = np.searchsorted(ends, words_end)
+        if cut and (last[-1] != len(ids) - 1 or (ends[last] != words_end).any()):
+            return read(whole)  # this tokenizer changes the text
+        return np.concatenate([ids, more]), np.concatenate([np.diff(last, prepend=-1), sizes])
+
+    return encode, vocabulary
 
 
 def piece_tokenizer(model: bytes):
@@ -108,7 +137,7 @@ def piece_tokenizer(model: bytes):
     vocabulary = Vocabulary.of([bytes([int(p[3:5], 16)]) if library.is_byte(i) else p.replace(SPACE, " ").encode()
                                 for i, p in enumerate(pieces)])
     apart = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
-    return lambda texts: library.encode(texts, num_threads=1), vocabulary, apart
+    return lambda words: _flat(library.encode(words, num_threads=1)), vocabulary, apart
 
 
 def _faithful(of_byte: np.ndarray, data: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary,
@@ -157,6 +186,7 @@ class Aligner:
             self.forget()
         words = [self.words(text) for text in texts]
         if new := list({*chain.from_iterable(words)}.difference(self.known)):
+            new.sort(key=_open_end)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
             sizes = np.fromiter(map(len, new), np.int64, len(new))
             self.chars += int(sizes.sum())
@@ -172,9 +202,8 @@ class Aligner:
         data, of_byte = np.frombuffer(b"".join(whole), np.uint8), np.repeat(np.arange(len(whole)), sizes)
         good, tokens = np.ones(len(words), bool), []
         for encode, vocabulary in ((self.encode_a, self.vocabulary_a), (self.encode_b, self.vocabulary_b)):
-            found = encode(words)
-            n = np.fromiter(map(len, found), np.int64, len(found))
-            ids, of = np.fromiter(chain.from_iterable(found), np.int64, n.sum()), np.repeat(np.arange(len(words)), n)
+            ids, n = encode(words)
+            of = np.repeat(np.arange(len(words)), n)
             good &= _faithful(of_byte, data, sizes, vocabulary, ids, of)
             tokens.append((vocabulary, ids, of))
         (a, of_a, size_a), (b, of_b, size_b) = (
@@ -210,6 +239,12 @@ class Aligner:
         return [raw[i:j - 1] if j > i else b"" for i, j in zip(at[:-1], at[1:], strict=True)]
 
 
+@lru_cache(maxsize=1)
+def _aligner(spec: str, model: bytes) -> Aligner:
+    """The aligner that all tasks of a worker share."""
+    return Aligner(spec, model)
+
+
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_shared"]
 _LOT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_shared long, groups_sha256 string, "
         "words binary, lot long, pairs array<long>, times array<long>, word_sizes binary, word_links binary")
@@ -258,7 +293,7 @@ def _aligned(texts: list[str], aligner: Aligner) -> dict[str, list]:
 
 def _lots(files):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, lot = Aligner(*files.value), TaskContext.get().partitionId() << 32
+        aligner, lot = _aligner(*files.value), TaskContext.get().partitionId() << 32
         kinds = {"words": pa.binary(), "word_sizes": pa.binary(), "word_links": pa.binary(),
                  "pairs": pa.list_(pa.int64()), "times": pa.list_(pa.int64()), "groups_sha256": pa.string()}
         for batch in batches:
@@ -270,6 +305,7 @@ def _lots(files):
                 names = [field.split()[0] for field in _LOT.split(", ")]
                 yield pa.RecordBatch.from_arrays([columns[name] for name in names], names)
                 lot += 1
+        aligner.forget()
     return rows
 
 
