@@ -20,6 +20,7 @@ from gridcast.operators import clean, grid, routing
 from gridcast.plans import analytics, audit, experiments, features, forecast, history, landing, weather
 from gridcast.plans.backfill import backfill
 from gridcast.plans.demand import DemandPlan
+from gridcast.plans.incremental import update_clean_demand
 from gridcast.plans.run import ForecastPlan, run_forecast, scheduled_runs
 from gridcast.plans.run import rolling_backtest as rolling_backtest_plan
 from gridcast.sources.readers import load_inputs, load_stored_accuracy, load_stored_forecasts
@@ -550,14 +551,13 @@ def land_weather(spark: SparkSession, base: str) -> DataFrame:
 
 
 def incremental_clean_demand(spark: SparkSession, base: str) -> DataFrame:
-    """A stored clean series built as of the previous run day, then merged forward one day."""
+    """A stored clean series built as of the previous run day, then updated with one day's new readings."""
     prev = CFG.with_(as_of=dt.datetime(2024, 5, 29, 14, 7))
     inputs = load_inputs(spark, base)
     path = new_job_dir(spark, "incremental_clean_demand")
-    landing.merge_clean(spark, path, DemandPlan(inputs, prev).clean,
-                        landing.version_of(prev.as_of), first=True)
-    landing.merge_clean(spark, path, DemandPlan(inputs, CFG).clean, landing.version_of(CFG.as_of))
-    return landing.read_clean_table(spark, path)
+    before, now = DemandPlan(inputs, prev), DemandPlan(inputs, CFG)
+    update_clean_demand(before, before.valid, path)
+    return update_clean_demand(now, now.valid.filter(F.col("site_time") > ts_literal(prev.as_of)), path)
 
 
 # --- model evaluation ------------------------------------------------------------
