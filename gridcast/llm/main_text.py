@@ -2,7 +2,9 @@
 
 A page is read as a sequence of words and tags. Words of kinds that labelled pages
 have mostly in their main text score above zero, other words and all tags
-below. One linear scan finds the contiguous region with the largest sum.
+below. One linear scan finds the contiguous region with the largest sum. Pages
+that mark their main text teach the scores, but a mark decides nothing on the
+page itself, as teasers and notices may carry one too.
 """
 
 from __future__ import annotations
@@ -38,9 +40,13 @@ CONTROL_WORDS = frozenset("""ad ads adsense advert advertisement advertising adv
     comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header login masthead menu
     modal nav navbar navigation newsletter notice pager pagination popup promo promotion recommended related replies
     search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split())
+#: Words that say where an element stands or how it is built, and nothing about what it holds.
+LAYOUT_WORDS = frozenset("""area article bar block blog body bottom box button buttons center col column container content
+    count footer form global group hidden icons id inner item items js left links list mobile module outer page panel post posts
+    primary right row secondary section site slot sticky text title top ui unit wp wrap wrapper""".split())
 _WRAPPERS = frozenset("html body main".split())
 #: Words of each kind that are assumed in the main text and elsewhere before any page is seen.
-PRIOR = {"inside": (3, 1), "outside": (1, 3), "text": (3, 1), "link": (1, 3)}
+PRIOR = {"text": (3, 1), "link": (1, 3)}
 MOST, TAG_COST = 3.0, 0.1
 
 
@@ -54,14 +60,18 @@ class Piece(NamedTuple):
 
 
 def _is_control(name: str, more: str) -> bool:
+    """Whether an element stands around the main text.
+
+    One of its labels must name such a part and nothing else: "main-menu" does, "menu-planning" doesn't.
+    """
     if name in CONTROLS:
         return True
     if not more or name in _WRAPPERS:
         return False
     for found in _LABEL.finditer(more):
         for label in (found[1] or found[2] or found[3] or "").split():
-            parts = {x.lower() for x in _PART.findall(label)}
-            if parts & CONTROL_WORDS and not parts & {"has", "with", "no", "without"}:
+            parts = {x.lower() for x in _PART.findall(label) if len(x) > 1 and not x.isdecimal()}
+            if parts & CONTROL_WORDS and parts <= CONTROL_WORDS | LAYOUT_WORDS | _WRAPPERS:
                 return True
     return bool(_HIDDEN.search(more))
 
@@ -108,12 +118,12 @@ def label_counts(html: str) -> Counter[tuple[str, bool]]:
     """
     page, counts = pieces(html), Counter()
     for piece, inside in zip(page, _declared(page) or [], strict=False):
-        inside = inside and not piece.control and piece.tag not in ("article", "main")
+        if piece.control or piece.tag in ("article", "main"):
+            continue  # the first are never scored, and the others are the mark itself
         if piece.tag:
             counts[piece.tag, inside] += 1
         elif words := len(piece.text.split()):
             counts["link" if piece.link else "text", inside] += words
-            counts["inside" if inside else "outside", inside] += words
     return counts
 
 
@@ -142,11 +152,9 @@ def best_region(scores: list[float]) -> tuple[int, int]:
 
 def main_text(html: str, scores: dict[str, float]) -> str:
     """Blocks of the best region, one white space between words and an empty line between blocks."""
-    page = pieces(html)
-    marks = _declared(page)
-    page, marks = [p for p in page if not p.control], marks and [m for p, m in zip(page, marks, strict=True) if not p.control]
-    kind = lambda k, p: p.tag or (("link" if p.link else "text") if marks is None else "inside" if marks[k] else "outside")
-    first, end = best_region([scores.get(kind(k, p), -TAG_COST) * (1 if p.tag else len(p.text.split())) for k, p in enumerate(page)])
+    page = [p for p in pieces(html) if not p.control]
+    kind = lambda p: p.tag or ("link" if p.link else "text")
+    first, end = best_region([scores.get(kind(p), -TAG_COST) * (1 if p.tag else len(p.text.split())) for p in page])
     while 0 < first < end and page[first].tag not in BLOCKS:
         first -= 1
     while first < end < len(page) and page[end].tag not in BLOCKS:
@@ -186,7 +194,10 @@ def fit_scores(pages: DataFrame, sample: int = 500) -> dict[str, float]:
 
 
 def extract_main_text(scores: dict[str, float]) -> Callable[[Column], Column]:
-    """A column function from html to its main text; null or empty pages give an empty text."""
+    """A column function from html to its main text; null or empty pages give an empty text.
+
+    Pages are read whole, however long they are, and repeated pages each get their text.
+    """
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:

@@ -46,6 +46,28 @@ def test_round_trip(spark, kind):
     assert {r.page_id: r.t for r in got} == dict(enumerate(want))
 
 
+@pytest.fixture(scope="module")
+def learned(spark):
+    """Scores from marked pages that are made up for the test."""
+    rng = random.Random(1)
+    html = [(page_of(["some words of a story"] * 5, AROUND[kind], rng),) for kind in ("article", "main") for _ in range(20)]
+    return fit_scores(spark.createDataFrame(html, "html string"))
+
+
+def test_a_story_beside_a_marked_teaser_stays(learned):
+    story = "\n\n".join(["long story " * 20 + "goes on"] * 10)
+    paragraphs = "".join(f"<p>{p}</p>" for p in story.split("\n\n"))
+    teaser = '<nav><a href="/">Home</a></nav><article><h3><a href="/x">Read this too</a></h3></article>'
+    assert main_text(f"{teaser}<div>{paragraphs}</div>", learned) == story
+    assert main_text(f"<div>{paragraphs}</div>{teaser}", learned) == story
+
+
+def test_labels_that_only_mention_a_menu_lose_no_text(learned):
+    kept = '<p class="menu-planning">Plan a menu</p><div id="search-history">How search began</div><p class="has-sidebar">Wide text</p>'
+    gone = '<div class="main-menu">Home</div><div class="ad-slot-3">Buy</div><div id="post_comments">I liked it</div>'
+    assert main_text(f"<main><p>First words</p>{gone}{kept}</main>", learned) == "First words\n\nPlan a menu\n\nHow search began\n\nWide text"
+
+
 def test_region_has_the_largest_sum():
     rng = random.Random(4)
     for _ in range(300):
