@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from gridcast.llm.common import whole_text, word_count
 from gridcast.sources.sinks import cut_lineage
 
+#: Steps in which a source's order is gone through: each prime gives another order of the same documents.
+STRIDES = (1, 7, 11, 13, 17, 19, 23, 29)
+
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeat: float) -> DataFrame:
     """Words that each source should give: ``source, source_size, target, rate``.
@@ -50,16 +53,24 @@ def _copies(position: Column, rate: Column, offset: Column) -> Column:
     return (F.floor((position + 1) * rate + offset) - F.floor(position * rate + offset)).cast("long")
 
 
+def _place(stride: int) -> Column:
+    """A document's position if its source is gone through in steps; only a stride that divides the source leaves the order."""
+    total = F.col("total")
+    return F.when(total % stride == 0, F.col("position")).otherwise(F.col("position") * stride % total)
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeat: float = 3,
-                offsets: int = 64, draw: str = "doc_id") -> DataFrame:
+                offsets: int = 8, draw: str = "doc_id") -> DataFrame:
     """How often each document goes into a mix whose sources meet target sizes.
 
     A document's size is its number of words. Within a source every document
     expects target / source size copies. Documents stand in a random but fixed
     order, expected copies are summed along it, one offset between 0 and 1 is
     added, and a document is emitted once for each integer that the sum crosses
-    with it. The order follows a hash of the column ``draw``. Each source uses that one of ``offsets`` evenly spaced offsets
-    whose words come nearest to its target. The same input gives the same mix.
+    with it. The order follows a hash of the column ``draw``, gone through in
+    one of several strides. Each source uses that stride and that one of
+    ``offsets`` evenly spaced offsets whose words come nearest to its target, so
+    small sources meet theirs too. The same input gives the same mix.
 
     Returns ``doc_id, source, size, source_size, target, copies, taken`` for
     every row; ``taken`` is ``copies`` x ``size``, and ``copies`` is at most
@@ -84,24 +95,26 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
     parts = placed.groupBy("source", "part").agg(
         F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("earlier", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    parts = parts.withColumn("earlier", F.coalesce(F.sum("n").over(earlier), F.lit(0))).withColumn(
+        "total", F.sum("n").over(Window.partitionBy("source")))
     targets = source_targets(parts.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_repeat)
     # One row for each partition and source: at most partitions + sources, as the rows are sorted by source.
     starts = parts.alias("p").join(targets.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source"))).select(
-        F.col("p.source").alias("of"), F.col("part").alias("in_part"), "first", "earlier",
+        F.col("p.source").alias("of"), F.col("part").alias("in_part"), "first", "earlier", "total",
         "source_size", "target", "rate")
     located = (
         placed.join(starts, (F.col("part") == F.col("in_part")) & F.col("source").eqNullSafe(F.col("of")))
         .withColumn("position", F.col("earlier") + F.col("place") - F.col("first"))
     )
-    tries = [(k + 0.5) / offsets for k in range(offsets)]
-    words = [F.sum(_copies(F.col("position"), F.col("rate"), F.lit(o)) * F.col("size")) for o in tries]
-    offset = located.groupBy(F.col("source").alias("of_source")).agg(F.array_min(F.array(*(
-        F.struct(F.abs(w - F.first("target")).alias("miss"), F.lit(o).alias("offset"))
-        for w, o in zip(words, tries, strict=True)))).getField("offset").alias("offset"))
+    tries = [(stride, (k + 0.5) / offsets) for stride in STRIDES for k in range(offsets)]
+    words = [F.sum(_copies(_place(stride), F.col("rate"), F.lit(offset)) * F.col("size")) for stride, offset in tries]
+    best = located.groupBy(F.col("source").alias("of_source")).agg(F.array_min(F.array(*(
+        F.struct(F.abs(w - F.first("target")).alias("miss"), F.lit(stride).alias("stride"), F.lit(offset).alias("offset"))
+        for w, (stride, offset) in zip(words, tries, strict=True)))).alias("best"))
+    place = F.coalesce(*(F.when(F.col("best.stride") == stride, _place(stride)) for stride in STRIDES))
     return (
-        located.join(offset, F.col("source").eqNullSafe(F.col("of_source")))
-        .withColumn("copies", _copies(F.col("position"), F.col("rate"), F.col("offset")))
+        located.join(best, F.col("source").eqNullSafe(F.col("of_source")))
+        .withColumn("copies", _copies(place, F.col("rate"), F.col("best.offset")))
         .select("doc_id", "source", "size", "source_size", "target", "copies",
                 (F.col("copies") * F.col("size")).alias("taken"))
     )

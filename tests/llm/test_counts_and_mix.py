@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridcast.llm.mixing import mix_sources
@@ -35,3 +37,12 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert abs(sum(targets.values()) - sum(sizes.values())) < 1e-3
     again = mix_sources(docs.repartition(7)).collect()
     assert sorted(map(str, again)) == sorted(map(str, mixed))
+
+
+def test_small_sources_come_near_their_targets(spark):
+    rng = random.Random(3)
+    # Sizes from ten to a thousand words, as in real sources of few documents.
+    rows = [(i, "word " * int(10 ** rng.uniform(1, 3)), f"s{i % 12:02}") for i in range(12 * 50)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    found = mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(found) == 12 and all(abs(r.taken - r.target) <= 0.03 * r.target for r in found)
