@@ -8,6 +8,7 @@ neighbours that are compared in full.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,13 @@ from gridcast.sources.sinks import cut_lineage
 SPLIT_CHARS = 64
 
 
-def _mark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each text with its neighbour; the last row of a run carries its size.
+def _mark_runs(batches: Iterator[pa.RecordBatch], largest: bool) -> Iterator[pa.RecordBatch]:
+    """Compare each text with its neighbour, and give every row its run's best id and size.
 
-    A run that goes on in the next batch or partition yields one partial size
-    for each part. ``again`` marks a row that repeats its predecessor's id too.
+    Ids ascend within a run, so its last row has the largest one. A run at either
+    end of a batch may go on elsewhere: its rows are ``open``, and its ``part``,
+    the size, stands in its last row only. ``again`` marks a row that repeats its
+    predecessor's id too.
     """
     before = None
     for batch in batches:
@@ -40,15 +43,19 @@ def _mark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again[1:] = equal & same_id.to_numpy(zero_copy_only=False)
         if before is not None:
             again[0] = before == (ids[0].as_py(), texts[0].as_py())
-        last = np.append(~equal, True)
-        ends = np.flatnonzero(last)
-        sizes = np.zeros(n, np.int64)
-        sizes[ends] = np.diff(ends, prepend=-1)
         before = (ids[n - 1].as_py(), texts[n - 1].as_py())
+        starts = np.append(0, np.flatnonzero(~equal) + 1)
+        sizes = np.diff(starts, append=n)
+        known = np.append(0, np.cumsum(ids.is_valid().to_numpy(zero_copy_only=False)))
+        nulls = sizes - (known[starts + sizes] - known[starts])  # they come first
+        best = starts + (sizes - 1 if largest else np.minimum(nulls, sizes - 1))
+        run = np.repeat(np.arange(len(starts)), sizes)
+        part = np.zeros(n, np.int64)
+        part[starts + sizes - 1] = sizes
         yield pa.RecordBatch.from_arrays(
-            [ids, batch.column("text_sha256"), pa.array(sizes, mask=~last), pa.array(again)],
-            ["doc_id", "text_sha256", "run_size", "again"],
-        )
+            [ids, batch.column("text_sha256"), ids.take(pa.array(best[run])), pa.array(sizes[run]), pa.array(part),
+             pa.array((run == 0) | (run == run[-1])), pa.array(again)],
+            ["doc_id", "text_sha256", "keep_id", "group_size", "part", "open", "again"])
 
 
 def exact_duplicates(docs: DataFrame, normalise: Callable[[Column], Column] | None = None,
@@ -64,7 +71,8 @@ def exact_duplicates(docs: DataFrame, normalise: Callable[[Column], Column] | No
     no rows. Columns besides ``doc_id`` and ``text`` are ignored.
 
     A group may hold any share of all rows: the splitters include the id, so
-    equal texts spread over partitions, and their partial sizes are summed.
+    equal texts spread over partitions. Only runs at the ends of a sorted batch
+    are put together afterwards, from one row for each part.
     """
     best = {"largest": F.max, "smallest": F.min}[keep]
     rows = id_and_text(docs)
@@ -77,13 +85,11 @@ def exact_duplicates(docs: DataFrame, normalise: Callable[[Column], Column] | No
     )
     id_type = docs.schema["doc_id"].dataType.simpleString()
     marked = cut_lineage(ordered.mapInArrow(
-        _mark_runs, f"doc_id {id_type}, text_sha256 string, run_size long, again boolean"))
-    # Each text's winner: the last row of a sorted run has the largest id, the first the smallest.
-    groups = marked.groupBy("text_sha256").agg(
-        best("doc_id").alias("keep_id"), F.sum("run_size").alias("group_size"))
-    return (
-        marked.join(groups, "text_sha256")
-        .select("doc_id", "keep_id", "group_size",
-                (F.col("doc_id").eqNullSafe(F.col("keep_id")) & ~F.col("again")).alias("kept"),
-                "text_sha256")
-    )
+        partial(_mark_runs, largest=keep == "largest"),
+        f"doc_id {id_type}, text_sha256 string, keep_id {id_type}, group_size long, part long, open boolean, again boolean"))
+    parts = marked.filter("open and part > 0").groupBy("text_sha256").agg(
+        best("keep_id").alias("keep_id"), F.sum("part").alias("group_size"))
+    whole = marked.filter("open").drop("keep_id", "group_size").join(parts, "text_sha256")
+    return marked.filter("not open").unionByName(whole.select(marked.columns)).select(
+        "doc_id", "keep_id", "group_size",
+        (F.col("doc_id").eqNullSafe(F.col("keep_id")) & ~F.col("again")).alias("kept"), "text_sha256")

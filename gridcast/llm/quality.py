@@ -8,6 +8,7 @@ document is compared with every labelled vector.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ TERM_BITS = 11
 TERMS = 2 << TERM_BITS
 #: Texts whose term counts are held in memory at once.
 ROWS = 512
+_COUNTED = pa.schema([("label", pa.float64()), ("terms", pa.binary()), ("counts", pa.binary())])
 #: Which kind of character a byte belongs to; other ASCII characters are kinds of their own.
 _KIND = np.arange(256, dtype=_U)
 _KIND[[*range(97, 123), *range(128, 256)]] = 97
@@ -85,7 +87,7 @@ class Neighbours:
 
 
 class _Weights:
-    """Term weights of the labelled texts. Only a block of rows is ever spelled out, which keeps the driver small."""
+    """Term weights of the labelled texts. Only a block of rows is ever spelled out, which keeps the fit small."""
 
     def __init__(self, terms: list[np.ndarray], counts: list[np.ndarray]):
         self.terms, self.counts = terms, counts
@@ -135,12 +137,21 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, sample: int = 6000, rank:
                 batch.column("label"), pa.array([np.flatnonzero(r).astype(np.int32).tobytes() for r in rows], pa.binary()),
                 pa.array([r[r > 0].astype(np.int32).tobytes() for r in rows], pa.binary())], ["label", "terms", "counts"])
 
-    found = id_and_text(docs).join(F.broadcast(known), "doc_id").mapInArrow(
-        count, "label double, terms binary, counts binary").toArrow()
-    numbers = lambda name: [np.frombuffer(row.as_buffer(), np.int32) for row in found.column(name)]
-    weights = _Weights(numbers("terms"), numbers("counts"))
-    axes = weights.axes(rank) if found.num_rows else np.zeros((TERMS, 1), np.float32)
-    return Neighbours(weights.idf, axes, _unit(weights.times(axes)).T.copy(), found.column("label").to_numpy(), votes)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pa.Table.from_batches(batches, _COUNTED)
+        numbers = lambda name: [np.frombuffer(row.as_buffer(), np.int32) for chunk in found.column(name).chunks for row in chunk]
+        weights = _Weights(numbers("terms"), numbers("counts"))
+        axes = weights.axes(rank) if found.num_rows else np.zeros((TERMS, 1), np.float32)
+        vectors = _unit(weights.times(axes)).T
+        parts = weights.idf, axes, vectors, found.column("label").to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(parts)], pa.binary())], ["model"])
+
+    # One task fits the bounded sample, in a fixed order so that every run gives the same scores.
+    counted = id_and_text(docs).join(F.broadcast(known), "doc_id").mapInArrow(count, "label double, terms binary, counts binary")
+    rows = counted.repartition(1).sortWithinPartitions("terms", "counts", "label").mapInArrow(fit, "model binary").collect()
+    idf, axes, vectors, marks = pickle.loads(rows[0]["model"]) if rows else (
+        np.zeros(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((1, 0), np.float32), np.zeros(0))
+    return Neighbours(idf, axes, np.ascontiguousarray(vectors), marks, votes)
 
 
 def quality_score(docs: DataFrame, model: Neighbours) -> Callable[[Column], Column]:

@@ -56,6 +56,21 @@ def test_exact_duplicates_matches_brute_force(spark, keep):
     assert len(rows) == len(texts)
 
 
+@pytest.mark.parametrize("keep", ["largest", "smallest"])
+def test_exact_duplicates_joins_groups_that_span_sorted_batches(spark, keep):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        ids = [None, *range(40), 7, 7]
+        rows = exact_duplicates(table(spark, ["many"] * len(ids) + ["two", "two", "one"], [*ids, 50, 51, 52]), keep=keep).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    many = [r for r in rows if r["doc_id"] is None or r["doc_id"] < 50]
+    stays = 39 if keep == "largest" else 0
+    assert {(r["keep_id"], r["group_size"]) for r in many} == {(stays, 43)}
+    assert [r["doc_id"] for r in many if r["kept"]] == [stays]
+    assert sorted(r["doc_id"] for r in rows if r["kept"] and r not in many) == ([51, 52] if keep == "largest" else [50, 52])
+
+
 def test_exact_duplicates_keeps_one_of_repeated_rows(spark):
     rows = exact_duplicates(table(spark, ["t", "t", "t", "u"], [3, 3, 1, None])).collect()
     assert sorted((r.doc_id or -1, r.group_size, r.kept) for r in rows) == [
