@@ -6,10 +6,9 @@ table under an output folder:
 * landing jobs append through the Parquet file sink, whose commit log makes
   each micro-batch visible exactly once, even when a batch is retried;
 * aggregate jobs keep their running state in Spark's state store (restored
-  from the checkpoint after a stop) and write each batch's changed keys to an
-  upsert log partitioned by batch id. A retried batch overwrites its own
-  partition, so it never adds rows twice; the table is the newest version of
-  every key.
+  from the checkpoint after a stop) and write each batch's changed keys to a
+  change log. A retried batch replaces its own rows, so it never adds them
+  twice; the table is the newest version of every key.
 
 Late rows need no watermark: state is kept per key (one row per state and
 bucket, per state and day, ...), so a row arriving after newer rows still
@@ -22,8 +21,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -32,8 +32,8 @@ from gridcast import schemas
 from gridcast.config import WEATHER_COLUMNS
 from gridcast.functions import combine_date_seconds, floor_to_slot, ts_literal
 from gridcast.operators import routing
+from gridcast.sources.change_log import ChangeLog
 from gridcast.sources.readers import read_feed_stream
-from gridcast.sources.sinks import read_upsert_log, write_batch
 
 
 def feed_streams(spark: SparkSession, northern_path: str, western_path: str,
@@ -62,18 +62,18 @@ def routed_valid(feeds: DataFrame, series: DataFrame, as_of: dt.datetime,
     )
 
 
-def _run(stream_df: DataFrame, out_dir: str, output_mode: str = "update", sink=None) -> None:
-    """Run a streaming query over everything available, resuming from its checkpoint."""
-    table = os.path.join(out_dir, "table")
-    handler = sink or (lambda batch, batch_id: write_batch(batch, table, batch_id))
+def _maintained(changes: DataFrame, out_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Run a stream of changed rows over everything available, from its checkpoint on; the table that it keeps."""
+    log = ChangeLog(changes.sparkSession, os.path.join(out_dir, "table"), schema, keys)
     q = (
-        stream_df.writeStream.outputMode(output_mode)
-        .foreachBatch(handler)
+        changes.writeStream.outputMode("update")
+        .foreachBatch(log.write)
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
+    return log.read()
 
 
 def land_feeds_stream(spark: SparkSession, northern_path: str, western_path: str,
@@ -104,9 +104,7 @@ def bucket_means_stream(valid: DataFrame, out_dir: str, slot_minutes: int = 15)
     """Keep per-state bucket means current as readings stream in."""
     agg = valid.groupBy("state", floor_to_slot("site_time", slot_minutes).alias("bucket")).agg(
         F.avg("demand").alias("demand"), F.count(F.lit(1)).alias("n_readings"))
-    _run(agg, out_dir)
-    spark = valid.sparkSession
-    return read_upsert_log(spark, os.path.join(out_dir, "table"), BUCKETS, ["state", "bucket"])
+    return _maintained(agg, out_dir, BUCKETS, ["state", "bucket"])
 
 
 LATEST = T.StructType([
@@ -120,8 +118,7 @@ def latest_reading_stream(valid: DataFrame, out_dir: str) -> DataFrame:
     agg = valid.groupBy("state").agg(
         F.max(F.struct("site_time", "demand")).alias("m"), F.count(F.lit(1)).alias("n_valid")
     ).select("state", "m.site_time", "m.demand", "n_valid")
-    _run(agg, out_dir)
-    return read_upsert_log(valid.sparkSession, os.path.join(out_dir, "table"), LATEST, ["state"])
+    return _maintained(agg, out_dir, LATEST, ["state"])
 
 
 DAYS = T.StructType([
@@ -131,99 +128,94 @@ DAYS = T.StructType([
 ])
 
 
+#: Slots of the day that one long value marks.
+SLOTS_A_WORD = 48
+
+
 def daily_completeness_stream(valid: DataFrame, out_dir: str, slot_minutes: int = 15) -> DataFrame:
-    """Distinct buckets and readings per state and day, kept by a stateful operator.
+    """Distinct buckets and readings per state and day.
 
-    The state of each (state, date) is the set of its occupied slots (at most
-    1440 / slot_minutes) and a reading count, so it stays bounded however
-    many readings arrive.
+    The running state of a day is a bit for each occupied slot and a reading
+    count. Both are combined before the shuffle, so a state with very many
+    readings sends few rows.
     """
     per_day = 1440 // slot_minutes
     rows = valid.select(
         "state", F.to_date("site_time").alias("date"),
         ((F.hour("site_time") * 60 + F.minute("site_time")) / slot_minutes).cast("int").alias("slot"),
     )
+    word = lambda k: F.bit_or(F.expr(
+        f"if(slot div {SLOTS_A_WORD} = {k}, shiftleft(1L, slot % {SLOTS_A_WORD}), 0L)"))
+    words = range(-(-per_day // SLOTS_A_WORD))
+    days = rows.groupBy("state", "date").agg(
+        *[word(k).alias(f"slots_{k}") for k in words], F.count(F.lit(1)).alias("n_readings"))
+    n_buckets = sum((F.bit_count(f"slots_{k}") for k in words), F.lit(0)).cast("long")
+    out = days.select("state", "date", n_buckets.alias("n_buckets"), (n_buckets == per_day).alias("complete"), "n_readings")
+    return _maintained(out, out_dir, DAYS, ["state", "date"])
 
-    def update(key, batches, state):
-        slots = set(state.get[0]) if state.exists else set()
-        n = state.get[1] if state.exists else 0
-        for pdf in batches:
-            slots.update(int(s) for s in pdf["slot"].unique())
-            n += len(pdf)
-        state.update((sorted(slots), n))
-        yield pd.DataFrame({
-            "state": [key[0]], "date": [key[1]], "n_buckets": [len(slots)],
-            "complete": [len(slots) == per_day], "n_readings": [n],
-        })
-
-    out = rows.groupBy("state", "date").applyInPandasWithState(
-        update, DAYS, "slots array<int>, n long", "update", GroupStateTimeout.NoTimeout
-    )
-    _run(out, out_dir)
-    return read_upsert_log(valid.sparkSession, os.path.join(out_dir, "table"), DAYS, ["state", "date"])
 
-
-GAPS = T.StructType([
-    T.StructField("state", T.StringType()), T.StructField("gap_start", T.TimestampNTZType()),
-    T.StructField("gap_end", T.TimestampNTZType()), T.StructField("gap_minutes", T.DoubleType()),
-])
-BUCKET_SPAN = T.StructType([
-    T.StructField("state", T.StringType()), T.StructField("bucket", T.TimestampNTZType()),
-    T.StructField("first", T.TimestampNTZType()), T.StructField("last", T.TimestampNTZType()),
+DAY_GAPS = T.StructType([
+    T.StructField("state", T.StringType()), T.StructField("date", T.DateType()),
+    T.StructField("first", T.LongType()), T.StructField("last", T.LongType()),
+    T.StructField("gap_starts", T.ArrayType(T.LongType())), T.StructField("gap_ends", T.ArrayType(T.LongType())),
 ])
+SECOND, DAY = 1_000_000, 86_400_000_000
 
 
-def gaps_from_spans(spans: DataFrame, limit_minutes: float) -> DataFrame:
-    """Gaps longer than the limit between consecutive occupied buckets.
-
-    With buckets no wider than the limit, every such gap runs from the last
-    reading of one occupied bucket to the first reading of the next.
-    """
-    from pyspark.sql import Window
+def _at(date: Column, micros: Column) -> Column:
+    """A date's time that lies some microseconds after its midnight."""
+    return F.timestamp_add("MICROSECOND", (micros % SECOND).cast("int"), combine_date_seconds(date, (micros / SECOND).cast("int")))
 
-    from gridcast.functions import wall_seconds
 
-    w = Window.partitionBy("state").orderBy("bucket")
-    rows = spans.select("state", F.lag("last").over(w).alias("gap_start"), F.col("first").alias("gap_end"))
-    minutes = (wall_seconds("gap_end") - wall_seconds("gap_start")) / 60.0
-    return rows.filter(F.col("gap_start").isNotNull()).select(
-        "state", "gap_start", "gap_end", minutes.alias("gap_minutes")
-    ).filter(F.col("gap_minutes") > limit_minutes)
+def outage_gaps(days: DataFrame, limit_minutes: float) -> DataFrame:
+    """Gaps within days, and those from a day's last reading to the first one of the next day with any."""
+    before = lambda c: F.lag(c).over(Window.partitionBy("state").orderBy("date"))
+    inner = days.select("state", F.col("date").alias("from"), F.col("date").alias("to"),
+                        F.explode(F.arrays_zip("gap_starts", "gap_ends")).alias("gap")).select(
+        "state", "from", "to", F.col("gap.gap_starts").alias("start"), F.col("gap.gap_ends").alias("end"))
+    across = days.select("state", before("date").alias("from"), F.col("date").alias("to"),
+                         before("last").alias("start"), F.col("first").alias("end")).filter("from is not null")
+    minutes = (F.datediff("to", "from").cast("long") * DAY + F.col("end") - F.col("start")) / (60 * SECOND)
+    return inner.unionByName(across).select(
+        "state", _at(F.col("from"), F.col("start")).alias("gap_start"), _at(F.col("to"), F.col("end")).alias("gap_end"),
+        minutes.alias("gap_minutes")).filter(F.col("gap_minutes") > limit_minutes)
 
 
 def outage_alerts_stream(valid: DataFrame, out_dir: str, limit_minutes: float = 60.0,
                          slot_minutes: int = 15) -> DataFrame:
     """Gaps without valid readings longer than the limit, emitted and retracted per batch.
 
-    The stream keeps the first and last reading time of every occupied bucket.
-    After each batch the alerts of the states it touched are recomputed from
-    those spans and replace that state's previous alerts, so a late reading
-    inside a gap splits or removes it.
+    The running state of a day is the first and last reading of each occupied
+    slot, in order. A late reading changes its own day only: it splits or removes
+    a gap there, and the day's row replaces the one before. Gaps across midnight
+    follow from the first and last reading of the days.
     """
     if slot_minutes > limit_minutes:
-        raise ValueError("bucket width must not exceed the gap limit")
-    spark = valid.sparkSession
-    spans_path = os.path.join(out_dir, "spans")
-    alerts_path = os.path.join(out_dir, "alerts")
-    agg = valid.groupBy("state", floor_to_slot("site_time", slot_minutes).alias("bucket")).agg(
-        F.min("site_time").alias("first"), F.max("site_time").alias("last"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, spans_path, batch_id)
-        touched = batch.select("state").distinct()
-        spans = read_upsert_log(spark, spans_path, BUCKET_SPAN, ["state", "bucket"])
-        spans = spans.join(touched, "state", "left_semi")
-        gaps = gaps_from_spans(spans, limit_minutes)
-        marker = touched.select("state", *[F.lit(None).cast(f.dataType).alias(f.name)
-                                           for f in GAPS.fields[1:]])
-        write_batch(gaps.unionByName(marker), alerts_path, batch_id)
-
-    _run(agg, out_dir, sink=sink)
-    full = T.StructType(list(GAPS.fields) + [T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(full).parquet(alerts_path)
-    newest = log.groupBy("state").agg(F.max("batch_id").alias("batch_id"))
-    return log.join(newest, ["state", "batch_id"]).filter(F.col("gap_start").isNotNull()).select(
-        *GAPS.fieldNames())
+        raise ValueError("slot width must not exceed the gap limit")
+    slot, limit = slot_minutes * 60 * SECOND, limit_minutes * 60 * SECOND
+
+    def update(key, batches, state):
+        before = np.array(state.get[0] if state.exists else [], np.int64)
+        times = before
+        for pdf in batches:
+            times = np.unique(np.concatenate([times, pdf["micros"].to_numpy(np.int64)]))
+            slots = times // slot
+            edge = np.append(True, slots[1:] != slots[:-1])
+            times = times[edge | np.append(edge[1:], True)]
+        if np.array_equal(times, before):
+            return
+        state.update((times.tolist(),))
+        gaps = np.flatnonzero(np.diff(times) > limit)
+        yield pd.DataFrame({
+            "state": [key[0]], "date": [key[1]], "first": [times[0]], "last": [times[-1]],
+            "gap_starts": [times[gaps].tolist()], "gap_ends": [times[gaps + 1].tolist()],
+        })
+
+    seconds = F.hour("site_time") * 3600 + F.minute("site_time") * 60
+    micros = seconds.cast("long") * SECOND + (F.expr("extract(second from site_time)") * SECOND).cast("long")
+    days = valid.select("state", F.to_date("site_time").alias("date"), micros.alias("micros")).groupBy(
+        "state", "date").applyInPandasWithState(update, DAY_GAPS, "times array<long>", "update", GroupStateTimeout.NoTimeout)
+    return outage_gaps(_maintained(days, out_dir, DAY_GAPS, ["state", "date"]), limit_minutes)
 
 
 WEATHER_RECORD = T.StructType(
@@ -242,9 +234,7 @@ def weather_upsert_stream(spark: SparkSession, observed_path: str, out_dir: str)
         *[F.avg(c).alias(c) for c in WEATHER_COLUMNS], F.count(F.lit(1)).alias("n_reports")
     ).select("source", "city", "date", "time", combine_date_seconds("date", "time").alias("instant"),
              *WEATHER_COLUMNS, "n_reports")
-    _run(agg, out_dir)
-    return read_upsert_log(spark, os.path.join(out_dir, "table"), WEATHER_RECORD,
-                           ["source", "city", "date", "time"])
+    return _maintained(agg, out_dir, WEATHER_RECORD, ["source", "city", "date", "time"])
 
 
 RUN_ERRORS = T.StructType([
@@ -268,8 +258,7 @@ def forecast_accuracy_stream(spark: SparkSession, stored_path: str, out_dir: str
         F.sum("APE").alias("sum_ape"), F.count("APE").alias("n_ape"),
         F.count(F.lit(1)).alias("n_rows"),
     )
-    _run(agg, out_dir)
-    runs = read_upsert_log(spark, os.path.join(out_dir, "table"), RUN_ERRORS, ["state", "createTS"])
+    runs = _maintained(agg, out_dir, RUN_ERRORS, ["state", "createTS"])
     return runs.groupBy("state").agg(
         (F.sum("sum_ae") / F.sum("n_ae")).alias("MAE"),
         (F.sum("sum_ape") / F.sum("n_ape")).alias("MAPE"),
