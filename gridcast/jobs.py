@@ -21,6 +21,7 @@ from gridcast.plans import analytics, audit, experiments, features, forecast, hi
 from gridcast.plans.backfill import backfill
 from gridcast.plans.demand import DemandPlan
 from gridcast.plans.incremental import update_clean_demand
+from gridcast.plans.intraday import intraday_forecast as intraday_plan
 from gridcast.plans.run import ForecastPlan, run_forecast, scheduled_runs
 from gridcast.plans.run import rolling_backtest as rolling_backtest_plan
 from gridcast.sources.readers import load_inputs, load_stored_accuracy, load_stored_forecasts
@@ -307,6 +308,12 @@ def grouped_forecast(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def intraday_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """The rest of the current day for every forecast state, from the readings up to now."""
+    p = _plan(spark, base)
+    return intraday_plan(p.clean_demand, p.clean_weather, CFG)
+
+
 def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     """How much each of the ten model features adds to the forecasts of each state."""
     p = _plan(spark, base)
@@ -455,6 +462,16 @@ def weather_gap_hours(spark: SparkSession, base: str) -> DataFrame:
     return weather.gap_hours(rows, d.d0, CFG)
 
 
+def unusual_days(spark: SparkSession, base: str) -> DataFrame:
+    """How far each state's demand departed from the same weekday in the weeks around, per day."""
+    return analytics.unusual_days(_demand(spark, base).clean)
+
+
+def live_vs_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """How much worse live forecasts do than backtests of the same slots, per state and day."""
+    return history.live_vs_backtest(load_stored_forecasts(spark, base))
+
+
 def hidden_forecast_days(spark: SparkSession, base: str) -> DataFrame:
     """Provider forecasts hidden by a partly observed last day, per state."""
     d = _demand(spark, base)

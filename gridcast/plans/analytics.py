@@ -106,3 +106,27 @@ def imputation_share(clean: DataFrame, slot_minutes: int = 15) -> DataFrame:
     return clean.groupBy("state", "date").agg(
         F.sum(F.col("imputed").cast("long")).alias("n_imputed")
     ).withColumn("share", F.col("n_imputed") / F.lit(per_day))
+
+
+def unusual_days(clean: DataFrame, weeks=(-2, -1, 1, 2)) -> DataFrame:
+    """How far a day's measured demand departs from the same weekday in the weeks around.
+
+    ``level`` compares the day's energy with the usual one, ``shape`` is the share of
+    it used at other times than usual. The usual demand of a slot is the median
+    of its measured values in ``weeks``; slots without any are left out.
+    """
+    measured = F.when(~F.col("imputed"), F.col("demand"))
+    days = Window.partitionBy("state", "tb").orderBy("date")  # the grid has every day
+    near = F.array_sort(F.array_compact(F.array(*[F.lead(measured, 7 * w).over(days) for w in weeks])))
+    rows = clean.select("state", "date", measured.alias("demand"), near.alias("near")).filter("demand is not null and size(near) > 0")
+    usual = (F.expr("near[(size(near) - 1) div 2]") + F.expr("near[size(near) div 2]")) / 2
+    sums = rows.select("state", "date", "demand", usual.alias("usual")).groupBy("state", "date").agg(
+        F.count(F.lit(1)).alias("n_slots"), F.sum("demand").alias("demand_sum"), F.sum("usual").alias("usual_sum"),
+        F.collect_list(F.struct("demand", "usual")).alias("slots"))
+    moved = F.aggregate("slots", F.lit(0.0), lambda total, s: total + F.abs(
+        s["demand"] / F.col("demand_sum") - s["usual"] / F.col("usual_sum")))
+    some = F.col("usual_sum") != 0
+    return sums.select(
+        "state", "date", "n_slots", "demand_sum", "usual_sum",
+        F.when(some, F.col("demand_sum") / F.col("usual_sum") - 1).alias("level"),
+        F.when(some & (F.col("demand_sum") != 0), moved / 2).alias("shape"))

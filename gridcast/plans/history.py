@@ -180,3 +180,27 @@ def score_live(stored: DataFrame, clean: DataFrame) -> DataFrame:
         "state", "createTS", "datetime", "time_block", "demand", "demand_A",
         ae.alias("AE"), pct_error(ae, F.col("demand_A")).alias("APE"), "actual_imputed",
     )
+
+
+def live_vs_backtest(stored: DataFrame) -> DataFrame:
+    """Mean absolute errors of live forecasts and backtests over the same slots, per state and day.
+
+    A slot counts if it has a live forecast, a backtest and an actual; repeats of one are averaged.
+    """
+    number = lambda c, kind: F.avg(F.when((F.col("type") == kind) & ~F.isnan(c), F.col(c)))
+    slots = stored.groupBy("state", "datetime").agg(
+        number("demand", "live").alias("live"), number("demand", "tested").alias("tested"),
+        number("demand_A", "tested").alias("actual")).dropna(subset=["live", "tested", "actual"])
+    return slots.groupBy("state", F.to_date("datetime").alias("date")).agg(
+        F.count(F.lit(1)).alias("n_slots"), F.avg(F.abs(F.col("live") - F.col("actual"))).alias("mae_live"),
+        F.avg(F.abs(F.col("tested") - F.col("actual"))).alias("mae_tested"),
+    ).withColumn("excess", F.col("mae_live") - F.col("mae_tested"))
+
+
+def forecast_deviation(means: DataFrame, latest: DataFrame) -> DataFrame:
+    """Signed difference between the latest live forecast and the measured mean of the same slot."""
+    rows = means.select("state", F.col("bucket").alias("datetime"), F.col("demand").alias("actual"), "n_readings").join(
+        latest.select("state", "datetime", "createTS", F.col("demand").alias("forecast")), ["state", "datetime"])
+    error = F.col("forecast") - F.col("actual")
+    return rows.select("state", "datetime", "createTS", "forecast", "actual", "n_readings", error.alias("error"),
+                       F.when(F.col("actual") != 0, error / F.col("actual") * 100).alias("error_pct"))

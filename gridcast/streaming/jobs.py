@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.config import RunConfig
 from gridcast.operators import routing
-from gridcast.sources.readers import read_registry, table_path
+from gridcast.plans.history import forecast_deviation, latest_forecast
+from gridcast.sources.readers import load_stored_forecasts, read_registry, table_path
 from gridcast.sources.sinks import new_job_dir
 from gridcast.streaming import feeds
 
@@ -63,3 +64,9 @@ def stream_forecast_accuracy(spark: SparkSession, base: str, tables: str | None
     """Running backtest accuracy per state over the appended forecast table."""
     return feeds.forecast_accuracy_stream(spark, table_path(base, "stored_forecasts"),
                                           tables or new_job_dir(spark, "stream_forecast_accuracy"))
+
+
+def stream_forecast_deviation(spark: SparkSession, base: str, tables: str | None = None) -> DataFrame:
+    """Streamed demand against the latest live forecast of the same quarter-hour."""
+    means = feeds.bucket_means_stream(_valid(spark, base), tables or new_job_dir(spark, "stream_forecast_deviation"))
+    return forecast_deviation(means, latest_forecast(load_stored_forecasts(spark, base)))
