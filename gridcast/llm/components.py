@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.llm.common import merged
 from gridcast.sources.sinks import cut_lineage
 
 
 def _to_least(links: DataFrame) -> DataFrame:
     """Replace each node's links to others by links of these to the least of them."""
     least = links.groupBy("node").agg(F.min("other").alias("least"))
-    return links.join(least, "node")
+    return merged(links, least, "node")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm import arrays
-from gridcast.llm.common import id_and_text
+from gridcast.llm.common import id_and_text, merged
 from gridcast.llm.components import connected_components
 from gridcast.sources.sinks import cut_lineage
 
@@ -141,14 +141,14 @@ def _likely(pairs: DataFrame, sketched: DataFrame, threshold: float) -> DataFram
 
     side = lambda k: sketched.select(F.col("doc_id").alias(k), F.col("sketch").alias(f"sketch_{k}"),
                                      F.col("n_shingles").alias(f"n_{k}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
+    return (merged(merged(pairs, side("a"), "a"), side("b"), "b")
             .filter(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(threshold - 1e-9))
             .filter(near("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b"))
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     side = lambda k: sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"set_{k}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b")
+    return merged(merged(pairs, side("a"), "a"), side("b"), "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -194,9 +194,9 @@ def _recentred(differences: DataFrame) -> DataFrame:
     """
     members = differences.groupBy("a").agg(F.count(F.lit(1)).alias("members"))
     often = differences.select("a", F.explode("shingles").alias("shingle")).groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("n"))
-    sides = often.join(members, "a").filter(2 * F.col("n") > F.col("members")).groupBy("a").agg(F.collect_list("shingle").alias("sides"))
+    sides = merged(often, members, "a").filter(2 * F.col("n") > F.col("members")).groupBy("a").agg(F.collect_list("shingle").alias("sides"))
     changed = F.array_union(F.array_except("shingles", "sides"), F.array_except("sides", "shingles"))
-    return differences.join(sides, "a", "left").withColumn(
+    return merged(differences, sides, "a", "left").withColumn(
         "shingles", F.when(F.col("sides").isNull(), F.col("shingles")).otherwise(changed)).drop("sides")
 
 
@@ -220,7 +220,7 @@ def _links_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         table = cut_lineage(_recentred(differences).withColumn("over", over))
         best = table.groupBy("a").agg(F.min(F.struct("over", "b", "component")).alias("best"))
         proven = F.col("over") + F.col("best.over") <= 0
-        table = table.join(best, "a").withColumn("proven", proven)
+        table = merged(table, best, "a").withColumn("proven", proven)
         candidates.append(table.filter("proven and component <> best.component").select(F.col("best.b").alias("a"), "b"))
         table = table.select(
             "a", "b", "size", "over", "own", "shingles", F.when(F.col("proven"), F.col("best.component")).otherwise(F.col("component")).alias("component"),
@@ -228,7 +228,7 @@ def _links_across(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         able, placed = _placed(table)
         candidates.append(_compared(placed.filter(F.col("sharing") <= FEW), percent))
         many = placed.filter(F.col("sharing") > FEW).select("a", "b", "shingle")
-        differences = cut_lineage(many.join(able.select("a", "b", "component", "size", "own", "shared"), ["a", "b"]).select(
+        differences = cut_lineage(merged(many, able.select("a", "b", "component", "size", "own", "shared"), ["a", "b"]).select(
             F.xxhash64("a", "shingle").alias("a"), "b", "component", "size", F.col("shared").alias("shingles"), "own"))
     found = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
     for pairs in candidates:
@@ -245,17 +245,17 @@ def _placed(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     single = table.select("a", "b", F.explode("shingles").alias("shingle"))
     common = single.groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = single.join(common, ["a", "shingle"]).groupBy("a", "b").agg(
+    shared = merged(single, common, ["a", "shingle"]).groupBy("a", "b").agg(
         F.sort_array(F.collect_list(F.struct("n", "shingle"))).getField("shingle").alias("shared"),
         *[F.bit_or(F.when(F.expr(f"(shingle >> 6 & {MAP_WORDS - 1}) = {k}"), F.expr("shiftleft(1L, int(shingle & 63))"))
                    .otherwise(F.lit(0).cast("long"))).alias(f"map_{k}") for k in range(MAP_WORDS)])
-    able = cut_lineage(table.join(shared, ["a", "b"]).filter(F.size("shared") >= F.col("least")).withColumn(
+    able = cut_lineage(merged(table, shared, ["a", "b"]).filter(F.size("shared") >= F.col("least")).withColumn(
         "own", F.col("own") + F.size("shingles") - F.size("shared")).drop("shingles"))
     placed = able.withColumn("n", F.size("shared")).withColumn(
         "shingle", F.explode(F.expr("slice(shared, 1, size(shared) - least + 1)"))).drop("shared", "least")
     mixed = placed.groupBy("a", "shingle").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("sharing"))
-    return able, cut_lineage(placed.join(mixed.filter("low <> high").select("a", "shingle", "sharing"), ["a", "shingle"]))
+    return able, cut_lineage(merged(placed, mixed.filter("low <> high").select("a", "shingle", "sharing"), ["a", "shingle"]))
 
 
 def _compared(placed: DataFrame, percent: int) -> DataFrame:
@@ -265,7 +265,7 @@ def _compared(placed: DataFrame, percent: int) -> DataFrame:
     """
     alone = lambda x, y: sum(F.bit_count(F.expr(f"{x}.map_{k} & ~{y}.map_{k}")) for k in range(MAP_WORDS))
     most = F.least(F.col("x.n") - alone("x", "y"), F.col("y.n") - alone("y", "x"))
-    return cut_lineage(placed.alias("x").join(placed.alias("y"), (
+    return cut_lineage(merged(placed.alias("x"), placed.alias("y"), (
         F.col("x.a") == F.col("y.a")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
         & (F.col("x.over") + F.col("y.over") <= 2 * (100 + percent) * most)
     ).select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct())
@@ -275,7 +275,7 @@ def _undecided(members: DataFrame) -> DataFrame:
     """Groups that hold several components, with the smallest id of each group as its head."""
     groups = members.groupBy("key").agg(
         F.min("doc_id").alias("head"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return cut_lineage(members.join(groups.filter("low <> high").select("key", "head"), "key"))
+    return cut_lineage(merged(members, groups.filter("low <> high").select("key", "head"), "key"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -312,17 +312,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     bands = firsts.select("doc_id", F.col("doc_id").alias("component"), F.explode(keys("sketch")).alias("key"))
     members = _undecided(bands)
     named = cut_lineage(members.select("doc_id").distinct())
-    sets = cut_lineage(rows.join(named, "doc_id", "left_semi").mapInArrow(
+    sets = cut_lineage(merged(rows, named, "doc_id", "left_semi").mapInArrow(
         _set_rows(shingle_words), "doc_id long, shingles binary"))
-    sketches_of = cut_lineage(firsts.join(named, "doc_id", "left_semi"))
+    sketches_of = cut_lineage(merged(firsts, named, "doc_id", "left_semi"))
     heads = members.filter("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = _verified(_likely(heads, sketches_of, percent / 100), sets, percent)
     part = connected_components(links).withColumnRenamed("node", "doc_id")
-    placed = members.drop("component", "head").join(part, "doc_id", "left")
+    placed = merged(members.drop("component", "head"), part, "doc_id", "left")
     mixed = _undecided(placed.withColumn("component", F.coalesce("component", "doc_id")))
     links = links.union(_links_across(mixed, sets, percent))
     groups = connected_components(links).withColumnRenamed("node", "first")
-    of_class = classes.join(groups, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
-    joined = sketched.drop("sketch").join(of_class, same, "left")
+    of_class = merged(classes, groups, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))
+    joined = merged(sketched.drop("sketch"), of_class, same, "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -184,3 +184,8 @@ def test_no_rows_give_no_rows(spark, operator):
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeated_passages, remove_repeated_strings])
 def test_null_ids_and_repeated_rows_are_all_returned(spark, operator):
     assert operator(table(spark, ["a b c", "a b c", None, "d"], [None, 2, 2, None])).count() == 4
+
+
+def test_near_duplicates_gathers_no_table_in_the_driver(spark):
+    plan = near_duplicates(table(spark, invented_texts(3)))._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
