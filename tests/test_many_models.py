@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from gridcast.config import BoostParams
-from gridcast.operators.boosting import MIN_GAIN, Sample, best_split, boost, n_sampled
+from gridcast.operators.boosting import MIN_GAIN, Sample, best_split, boost, drawn_features, n_sampled
 
 
 def grow(X, g, rows, features, depth, p):
@@ -63,3 +63,21 @@ def test_gain_is_the_fall_of_the_objective():
     # Residuals of 5 in two leaves of 2 rows: 100 before the split, 2 * (50 - 10 ** 2 / 3) after it.
     assert fit.n_splits.tolist() == [1]
     assert fit.gains[0] == pytest.approx(100 - 2 * (50 - 100 / 3))
+
+
+def test_features_are_drawn_as_if_round_by_round():
+    for k, m in ((10, 2), (10, 5), (7, 1), (3, 3)):
+        rngs = [np.random.default_rng(seed) for seed in range(20)]
+        want = [[np.sort(rng.choice(k, m, replace=False)) for rng in rngs] for _ in range(12)]
+        assert np.array_equal(drawn_features(range(20), k, m, 12), want)
+
+
+def test_a_model_does_not_depend_on_those_beside_it():
+    rng = np.random.default_rng(1)
+    many = []
+    for n in range(110, 137):
+        for k in range(16):
+            X = rng.normal(size=(n + 1, 10)).round(1)
+            many.append(Sample(X[:n], X[:n, 0] * 5 + rng.normal(size=n), X[n:], k * 27 + n - 110))
+    few = boost(many[:200], BoostParams())
+    assert [f.prediction[0] for f in few] == [f.prediction[0] for f in boost(many, BoostParams())[:200]]
