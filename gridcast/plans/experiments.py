@@ -14,7 +14,7 @@ from gridcast.sources.readers import Inputs
 
 def with_actuals(plan: ForecastPlan, origins: DataFrame) -> DataFrame:
     """Origins with the clean actual of their target slot (backtest rows only)."""
-    a = plan.clean_demand.select("state", F.col("datetime").alias("ts"), F.col("demand").alias("actual"))
+    a = forecast.on_days(plan.clean_demand, origins.select("target")).select("state", F.col("datetime").alias("ts"), F.col("demand").alias("actual"))
     return (
         origins.withColumn("ts", date_at_slot("target", "tb", plan.cfg.slot_minutes))
         .join(a, ["state", "ts"], "left")
@@ -30,7 +30,7 @@ def training_means(origins: DataFrame, supervised: DataFrame) -> DataFrame:
 
 
 def seasonal_naive(plan: ForecastPlan, origins: DataFrame) -> DataFrame:
-    week = plan.clean_demand.select("state", F.col("datetime").alias("wts"),
+    week = forecast.on_days(plan.clean_demand, origins.select(F.date_sub("target", 7))).select("state", F.col("datetime").alias("wts"),
                                     F.col("demand").alias("prediction"))
     return origins.withColumn(
         "wts", date_at_slot(F.date_sub("target", 7), "tb", plan.cfg.slot_minutes)
@@ -43,7 +43,7 @@ def model_vs_baseline(plan: ForecastPlan) -> DataFrame:
     base = with_actuals(plan, o).select(*forecast.MODEL_KEYS, "demand_A")
     preds = [
         ("model", plan.predictions(o)),
-        ("mean", training_means(o, plan.stable_supervised)),
+        ("mean", training_means(o, plan.supervised)),
         ("naive", seasonal_naive(plan, o)),
     ]
     rows = base

@@ -243,3 +243,12 @@ def test_clean_series_marks_imputed(spark):
     trimmed = spark.createDataFrame(rows, "state string, bucket timestamp_ntz, demand double, n_readings bigint")
     c = clean_series(spine, trimmed).filter("date = '2024-01-02'").collect()
     assert all(r.imputed and r.demand == 20.0 for r in c) and len(c) == 96
+
+
+def test_aligned_series_are_shuffled_once_for_all_later_windows(spark):
+    instant = dt.datetime(2024, 1, 1)
+    spine = spark.createDataFrame([("a", instant)], "state string, datetime timestamp_ntz")
+    rows = spark.createDataFrame([("a", instant, 1.0), ("a", instant, 2.0), (None, instant, 3.0)], "state string, instant timestamp_ntz, temperature double")
+    aligned = fill.interpolate_time(grid.align_to_grid(spine, rows, ["temperature"]), ["temperature"])
+    assert aligned._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [r.temperature for r in aligned.collect()] == [1.5]
