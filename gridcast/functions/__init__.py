@@ -13,6 +13,7 @@ from gridcast.functions.timeslots import (
     ts_literal,
     wall_seconds,
 )
+from gridcast.functions.workers import ship_by_value
 
 __all__ = [
     "abs_error",
@@ -22,6 +23,7 @@ __all__ = [
     "floor_to_slot",
     "pct_error",
     "round3",
+    "ship_by_value",
     "slot_of",
     "time_of",
     "ts_literal",

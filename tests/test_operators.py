@@ -7,12 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.config import RunConfig
+from gridcast.config import WEATHER_COLUMNS, RunConfig
 from gridcast.functions import abs_error, floor_to_slot, pct_error, round3, slot_of
 from gridcast.operators import clean, fill, grid
 from gridcast.plans import features
 from gridcast.plans.demand import clean_series
-from gridcast.plans.forecast import daily_accuracy, forecast_origins
+from gridcast.plans.forecast import daily_accuracy, fit_models, forecast_origins
 
 D = dt.datetime
 
@@ -252,3 +252,35 @@ def test_aligned_series_are_shuffled_once_for_all_later_windows(spark):
     aligned = fill.interpolate_time(grid.align_to_grid(spine, rows, ["temperature"]), ["temperature"])
     assert aligned._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert [r.temperature for r in aligned.collect()] == [1.5]
+
+
+def test_tasks_of_whole_series_are_not_merged(spark):
+    instant = dt.datetime(2024, 1, 1)
+    rows = [(f"s{k}", instant, 0.0) for k in range(40)]
+    spine = spark.createDataFrame([r[:2] for r in rows], "state string, datetime timestamp_ntz")
+    values = spark.createDataFrame(rows, "state string, instant timestamp_ntz, temperature double")
+    aligned = grid.align_to_grid(spine, values, ["temperature"])
+    assert aligned.select(F.spark_partition_id()).distinct().count() == 4
+    buckets = values.withColumnRenamed("instant", "bucket").unionByName(
+        spark.createDataFrame([(r[0], instant, v) for r in rows for v in (-1.0, 1.0)], "state string, bucket timestamp_ntz, temperature double"))
+    trimmed = clean.trim_to_quantiles(buckets, value="temperature")
+    assert trimmed.select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_supervised_rows_of_a_series_with_gaps_equal_those_of_windows(spark):
+    cfg, rows = RunConfig(as_of=D(2024, 1, 12, 12)), []
+    for state, first in (("a", 1), ("b", 3)):
+        for k in range(96 * (15 - first)):
+            ts = D(2024, 1, first) + dt.timedelta(minutes=15 * k)
+            known = k % 4 == 1 and ts.day != 6
+            weather = [float((k * 7 + c) % 31) if known and (c or k > 900) else None for c in range(6)]
+            rows.append((state, ts, ts.date(), k % 96 + 1, *weather, float(k * k % 101) if ts.day <= 12 else None))
+    columns = ", ".join(f"{c} double" for c in (*WEATHER_COLUMNS, "demand"))
+    gaps = spark.createDataFrame(rows, f"state string, datetime timestamp_ntz, date date, tb int, {columns}")
+    expected = features.supervised_table(features.short_lags(fill.interpolate_time(gaps, WEATHER_COLUMNS)), cfg)
+    got = features.supervised_series(gaps, cfg)
+    assert got.columns == expected.columns and got.count() == expected.count() > 0
+    assert got.exceptAll(expected).isEmpty()
+    origins = forecast_origins(gaps, cfg)
+    fits = fit_models(gaps, origins, cfg=cfg)
+    assert fits.exceptAll(fit_models(expected, origins)).isEmpty() and fits.filter("status = 'ok'").count() > 0
