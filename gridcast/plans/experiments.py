@@ -81,11 +81,15 @@ def shifted_forecasts(inputs: Inputs, delta: float) -> Inputs:
 
 
 def temperature_scenario(inputs: Inputs, cfg: RunConfig, delta: float = 2.0) -> DataFrame:
-    """Live forecast with the provider's temperature forecasts shifted, next to the base one."""
+    """Live forecast with the provider's temperature forecasts shifted, next to the base one.
+
+    Both rest on the same demand, which is cleaned once.
+    """
     live = [forecast.run_anchors(cfg)[1]]
+    base, scenario = ForecastPlan(inputs, cfg), ForecastPlan(shifted_forecasts(inputs, delta), cfg)
+    scenario.demand = base.demand
     out = []
-    for name, ins in (("base_demand", inputs), ("scenario_demand", shifted_forecasts(inputs, delta))):
-        p = ForecastPlan(ins, cfg)
+    for name, p in (("base_demand", base), ("scenario_demand", scenario)):
         o = p.origins(anchors=live)
         out.append(p.records(o, p.predictions(o)).select(
             "state", "time_block", "datetime", F.col("demand").alias(name)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridcast import schemas
 from gridcast.config import RunConfig
 from gridcast.plans import backfill as past
+from gridcast.plans import experiments, run
 from gridcast.plans.run import as_of_inputs, run_forecast, scheduled_runs
 from gridcast.sources.readers import load_inputs, load_stored_accuracy, load_stored_forecasts
 from gridcast.sources.run_store import RunStore
@@ -78,3 +79,15 @@ def test_backfilled_days_equal_single_runs(spark, sf001, tmp_path, monkeypatch):
     assert_same_rows(*scores)
     monkeypatch.setattr(past, "PastForecasts", None)  # A finished range plans nothing again.
     assert past.backfill(inputs, RunConfig(), str(tmp_path / "many"), days[0], days[-1]).runs("forecasts") == store.runs("forecasts")
+
+
+def test_a_weather_scenario_cleans_demand_once(spark, sf001, monkeypatch):
+    cleaned = []
+
+    class Counted(run.DemandPlan):
+        def __post_init__(self):
+            cleaned.append(self)
+
+    monkeypatch.setattr(run, "DemandPlan", Counted)
+    rows = experiments.temperature_scenario(load_inputs(spark, sf001), RunConfig(), 2.0)
+    assert len(cleaned) == 1 and {"base_demand", "scenario_demand"} <= set(rows.columns)
