@@ -85,7 +85,8 @@ def test_a_weather_scenario_cleans_demand_once(spark, sf001, monkeypatch):
     cleaned = []
 
     class Counted(run.DemandPlan):
-        def __post_init__(self):
+        def __init__(self, *args, **settings):
+            super().__init__(*args, **settings)
             cleaned.append(self)
 
     monkeypatch.setattr(run, "DemandPlan", Counted)
