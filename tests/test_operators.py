@@ -245,6 +245,21 @@ def test_clean_series_marks_imputed(spark):
     assert all(r.imputed and r.demand == 20.0 for r in c) and len(c) == 96
 
 
+def test_clean_series_needs_only_the_ends_of_a_grid(spark):
+    """Made-up demand with gaps of slots and days; two states without a grid or without buckets."""
+    rows = [(state, D(2024, 1, 1) + dt.timedelta(minutes=15 * k), float(k * k % 101)) for state in "ab" for k in range(96 * 9)
+            if k < 96 or k % 7 and k // 96 not in (3, 4)]
+    trimmed = spark.createDataFrame(rows, "state string, bucket timestamp_ntz, demand double")
+    d0 = spark.createDataFrame([("a", dt.date(2024, 1, 1)), ("a", dt.date(2024, 1, 10)), ("c", dt.date(2024, 1, 2))], "state string, date date")
+    grid_rows = grid.time_spine(d0.filter("state = 'a'").groupBy("state").agg(F.min("date").alias("d0")), dt.date(2024, 1, 10))
+    aligned = grid.align_to_grid(grid_rows.drop("time"), trimmed, ["demand"], ts="bucket").withColumn("imputed", F.col("demand").isNull())
+    expected = fill.slot_mean_fill(fill.interpolate_by_slot(aligned))
+    got = clean_series(d0, trimmed)
+    same = got.filter("state = 'a'").select(*expected.columns)
+    assert same.count() == 960 and same.exceptAll(expected).isEmpty()
+    assert got.filter("state <> 'a'").select("state", "demand", "imputed").distinct().collect() == [("c", None, True)]
+
+
 def test_aligned_series_are_shuffled_once_for_all_later_windows(spark):
     instant = dt.datetime(2024, 1, 1)
     spine = spark.createDataFrame([("a", instant)], "state string, datetime timestamp_ntz")
