@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from gridcast.functions import date_literal, floor_to_slot
 from gridcast.plans import landing
 from gridcast.plans.demand import DemandPlan
-from gridcast.sources.sinks import read_upsert_log, read_written, write_batch
+from gridcast.sources.sinks import cut_lineage, read_upsert_log, read_written, write_batch
 
 SUMS = T.StructType([
     T.StructField("state", T.StringType()), T.StructField("bucket", T.TimestampNTZType()),
@@ -38,12 +38,18 @@ class SummedDemand(DemandPlan):
         return self.sums.select(*SUM_KEYS, (F.col("total") / F.col("n")).alias("demand"), F.col("n").alias("n_readings"))
 
 
+def stored_sums(spark: SparkSession, path: str, new: DataFrame, version: int) -> DataFrame:
+    """Sums stored before ``version`` for the quarter hours in ``new``: these are few, so the rest isn't shuffled."""
+    return read_upsert_log(spark, path, SUMS, SUM_KEYS, before=version, among=new.select("bucket").distinct())
+
+
 def _add_readings(spark: SparkSession, path: str, readings: DataFrame, slot_minutes: int, version: int) -> DataFrame:
     """Store the sums of all quarter hours with new readings; returns the states that have such."""
     new = readings.groupBy("state", floor_to_slot("site_time", slot_minutes).alias("bucket")).agg(
         F.sum("demand").alias("total"), F.count(F.lit(1)).alias("n"))
     if read_written(spark, path, SUMS) is not None:
-        old = read_upsert_log(spark, path, SUMS, SUM_KEYS, before=version).select(
+        new = cut_lineage(new)
+        old = stored_sums(spark, path, new, version).select(
             *SUM_KEYS, F.col("total").alias("old_total"), F.col("n").alias("old_n"))
         new = new.join(old, SUM_KEYS, "left").select(
             *SUM_KEYS, (F.col("total") + F.coalesce("old_total", F.lit(0.0))).alias("total"),
@@ -52,9 +58,9 @@ def _add_readings(spark: SparkSession, path: str, readings: DataFrame, slot_minu
     return spark.read.schema(SUMS).parquet(os.path.join(path, f"batch_id={version}")).select("state").distinct()
 
 
-def _later_days(stored: DataFrame, plan: DemandPlan) -> DataFrame:
+def _later_days(stored: DataFrame, last_days: DataFrame, plan: DemandPlan) -> DataFrame:
     """New days of series without new readings: each slot keeps the value of the last stored day."""
-    last = stored.agg(F.max("date")).first()[0]
+    last = last_days.agg(F.max("date")).first()[0]
     if last is None or last >= plan.cfg.today:
         return stored.limit(0)
     rows = stored.filter(F.col("datetime") >= F.lit(last).cast("timestamp_ntz"))
@@ -84,8 +90,9 @@ def update_clean_demand(plan: DemandPlan, readings: DataFrame, path: str) -> Dat
         landing.merge_clean(spark, clean_path, again.clean, version, first=True)
         return landing.read_clean_table(spark, clean_path)
     stored = landing.read_clean_table(spark, clean_path, before=version)
-    gone = stored.select("state").distinct().join(chosen, "state", "left_anti")
+    last_days = cut_lineage(stored.groupBy("state").agg(F.max("date").alias("date")))
+    gone = last_days.select("state").join(chosen, "state", "left_anti")
     changed = touched.unionByName(gone).distinct()
-    later = _later_days(stored, plan).join(changed, "state", "left_anti")
+    later = _later_days(stored, last_days, plan).join(changed, "state", "left_anti")
     landing.merge_clean(spark, clean_path, again.clean.unionByName(later), version, states=changed)
     return landing.read_clean_table(spark, clean_path)

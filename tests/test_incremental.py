@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from gridcast.config import RunConfig
 from gridcast.functions import ts_literal
+from gridcast.plans import incremental
 from gridcast.plans.demand import DemandPlan
 from gridcast.plans.incremental import update_clean_demand
 from gridcast.plans.landing import version_of
 from gridcast.sources.readers import load_inputs
+from gridcast.sources.sinks import write_batch
 from tests.frames import assert_same_rows
 
 
@@ -38,3 +40,14 @@ def test_updates_equal_a_fresh_run_and_touch_only_states_with_new_readings(spark
     written = spark.read.parquet(f"{path}/clean/batch_id={version_of(last.as_of)}")
     assert written.filter(F.col("state") == quiet).agg(F.min("date")).first()[0] == dt.date(2024, 5, 28)
     assert written.filter((F.col("state") == gone) & ~F.col("deleted")).count() == 0
+
+
+def test_only_quarter_hours_with_new_readings_are_looked_up(spark, tmp_path):
+    hour = lambda h: dt.datetime(2024, 5, 1, h)
+    row = lambda state, h, total: (state, hour(h), total, 1)
+    for version, rows in enumerate([[row("a", 1, 1.0), row("a", 2, 2.0), row("b", 2, 3.0)], [row("a", 2, 5.0)], [row("a", 2, 9.0)]]):
+        write_batch(spark.createDataFrame(rows, incremental.SUMS), str(tmp_path), version)
+    found = incremental.stored_sums(spark, str(tmp_path), spark.createDataFrame([row("a", 2, 0.0)], incremental.SUMS), 2)
+    assert sorted((r.state, r.total) for r in found.collect()) == [("a", 5.0), ("b", 3.0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("LeftSemi")  # The other rows go before the window deals them out.
