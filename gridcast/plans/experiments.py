@@ -23,9 +23,8 @@ def with_actuals(plan: ForecastPlan, origins: DataFrame) -> DataFrame:
     )
 
 
-def training_means(origins: DataFrame, supervised: DataFrame) -> DataFrame:
-    inputs = forecast.model_inputs(origins, supervised).filter(~F.col("is_test"))
-    return inputs.groupBy(*forecast.MODEL_KEYS).agg(
+def training_means(inputs: DataFrame) -> DataFrame:
+    return inputs.filter(~F.col("is_test")).groupBy(*forecast.MODEL_KEYS).agg(
         F.avg("label").alias("prediction"), F.count(F.lit(1)).alias("n_train"))
 
 
@@ -43,7 +42,7 @@ def model_vs_baseline(plan: ForecastPlan) -> DataFrame:
     base = with_actuals(plan, o).select(*forecast.MODEL_KEYS, "demand_A")
     preds = [
         ("model", plan.predictions(o)),
-        ("mean", training_means(o, plan.supervised)),
+        ("mean", training_means(plan.model_inputs(o))),
         ("naive", seasonal_naive(plan, o)),
     ]
     rows = base
