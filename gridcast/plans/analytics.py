@@ -43,28 +43,25 @@ def weekday_slot_profile(clean: DataFrame) -> DataFrame:
     )
 
 
-def temperature_sensitivity(clean: DataFrame, weather: DataFrame) -> DataFrame:
+def temperature_sensitivity(series: DataFrame) -> DataFrame:
     """Least-squares slope, intercept and correlation of demand on temperature.
 
-    Population moments come from one aggregate per state (partial sums before
-    the shuffle).
+    ``series`` has both on each state's grid. Population moments come from one
+    aggregate per state, over the slots that have both.
     """
-    pairs = clean.select("state", "datetime", "demand").join(
-        weather.select("state", "datetime", "temperature"), ["state", "datetime"]
-    ).filter(F.col("demand").isNotNull() & F.col("temperature").isNotNull())
-    agg = pairs.groupBy("state").agg(
-        F.count(F.lit(1)).alias("n_pairs"),
+    both = F.col("demand").isNotNull() & F.col("temperature").isNotNull()
+    agg = series.select("state", *[F.when(both, F.col(c)).alias(c) for c in ("demand", "temperature")]).groupBy("state").agg(
+        F.count("demand").alias("n_pairs"),
         F.covar_pop("temperature", "demand").alias("cov"),
         F.var_pop("temperature").alias("vt"),
         F.var_pop("demand").alias("vd"),
         F.avg("temperature").alias("mt"),
         F.avg("demand").alias("md"),
     )
-    states = clean.select("state").distinct()
     ok = (F.col("n_pairs") >= 2) & (F.col("vt") > 0) & (F.col("vd") > 0)
     slope = F.when(ok, F.col("cov") / F.col("vt"))
-    return states.join(agg, "state", "left").select(
-        "state", F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs"),
+    return agg.select(
+        "state", "n_pairs",
         slope.alias("slope"),
         F.when(ok, F.col("md") - slope * F.col("mt")).alias("intercept"),
         F.when(ok, F.col("cov") / (F.sqrt("vt") * F.sqrt("vd"))).alias("correlation"),
